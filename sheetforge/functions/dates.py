@@ -23,7 +23,7 @@ def _first_valid(candidates: Column, parse) -> Column:
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     txt = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(txt, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(txt, "yyyy-MM-dd")
 
 
 def _parts(s: Column) -> Column:

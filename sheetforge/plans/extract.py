@@ -238,8 +238,8 @@ def extract_answers(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
     code_pos = F.lit(None).cast("int")
     for name in reversed(P.ANSWER_CODE_HEADERS):
-        p = F.array_position(F.transform(F.col("h"), lambda x, n=name: F.coalesce(_match_key(x) == n, F.lit(False))), True)
-        code_pos = F.when(p > 0, p - 1).otherwise(code_pos)
+        p = _first_position(F.col("h"), [name])
+        code_pos = F.when(p.isNotNull(), p).otherwise(code_pos)
 
     def qpos(qid):
         p = F.array_position(F.transform(F.col("h"), lambda x: F.coalesce(_question_key(x) == qid, F.lit(False))), True)
