@@ -62,14 +62,14 @@ def keyed_batch(updates: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES)
     return first.select("file_id", "station_key", *[F.col(f"_r.{c}").alias(c) for c in ["line", *attrs]])
 
 
-def current_versions(history: DataFrame) -> DataFrame:
+def current_versions(history: DataFrame, key: str = "station_key") -> DataFrame:
     """The open version of each key; the latest start wins when several are open."""
     cur = history.filter(F.col("is_current"))
-    attrs = [c for c in history.columns if c != "station_key"]
-    best = cur.groupBy("station_key").agg(
+    attrs = [c for c in history.columns if c != key]
+    best = cur.groupBy(key).agg(
         F.max_by(F.struct(*attrs), F.struct("start_date", "id")).alias("_r")
     )
-    return best.select("station_key", *[F.col(f"_r.{c}").alias(c) for c in attrs])
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in attrs])
 
 
 def _differ(prefix_a: str, prefix_b: str, attrs: Sequence[str]) -> Column:
@@ -80,7 +80,7 @@ def _differ(prefix_a: str, prefix_b: str, attrs: Sequence[str]) -> Column:
 
 
 def version_events(
-    history: DataFrame, batch: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES
+    history: DataFrame, batch: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES, key: str = "station_key"
 ) -> DataFrame:
     """Observations of every key in delivery order with the versions they open.
 
@@ -90,9 +90,9 @@ def version_events(
     for opening rows, ``ends_at``/``closed_by`` (the time and file of the
     next opening of the key).
     """
-    seed = canonical_text(current_versions(history).select("station_key", *attrs), attrs)
+    seed = canonical_text(current_versions(history, key).select(key, *attrs), attrs)
     seed = seed.select(
-        "station_key",
+        key,
         F.lit(0).alias("_obs"),
         F.lit(None).cast("timestamp_ntz").alias("t"),
         F.lit(None).cast("long").alias("file_id"),
@@ -100,16 +100,16 @@ def version_events(
         *[F.lit(None).cast("string").alias(c) for c in attrs],
         *[F.col(f"_c_{c}") for c in attrs],
     )
-    obs = canonical_text(batch.select("file_id", "t", "station_key", "line", *attrs), attrs)
-    obs = obs.select("station_key", F.lit(1).alias("_obs"), "t", "file_id", "line", *attrs, *[f"_c_{c}" for c in attrs])
+    obs = canonical_text(batch.select("file_id", "t", key, "line", *attrs), attrs)
+    obs = obs.select(key, F.lit(1).alias("_obs"), "t", "file_id", "line", *attrs, *[f"_c_{c}" for c in attrs])
     ev = seed.unionByName(obs)
-    w = Window.partitionBy("station_key").orderBy("_obs", "t", "file_id")
+    w = Window.partitionBy(key).orderBy("_obs", "t", "file_id")
     ev = ev.withColumns({f"_p_{c}": F.lag(f"_c_{c}").over(w) for c in attrs})
     ev = ev.withColumn("_has_prev", F.lag("_obs").over(w).isNotNull())
     ev = ev.filter(F.col("_obs") == 1)
     opens = ~F.col("_has_prev") | _differ("_c_", "_p_", attrs)
     ev = ev.withColumn("opens", opens)
-    w2 = Window.partitionBy("station_key").orderBy("t", "file_id")
+    w2 = Window.partitionBy(key).orderBy("t", "file_id")
     had = F.max(F.col("opens").cast("int")).over(w2.rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn("_opened_before", F.coalesce(had, F.lit(0)) == 1)
     ev = ev.withColumn("had_version", F.col("_has_prev") | F.col("_opened_before"))
@@ -117,7 +117,7 @@ def version_events(
 
 
 def apply_deliveries(
-    history: DataFrame, batch: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES
+    history: DataFrame, batch: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES, key: str = "station_key"
 ) -> tuple[DataFrame, DataFrame]:
     """(new history, per-file counts) after applying every delivery in ``batch``.
 
@@ -126,28 +126,28 @@ def apply_deliveries(
     all closed at the key's first change. Counts hold ``file_id, inserted,
     closed``.
     """
-    ev = version_events(history, batch, attrs)
+    ev = version_events(history, batch, attrs, key)
     opened = ev.filter("opens")
-    w = Window.partitionBy("station_key").orderBy("t", "file_id")
+    w = Window.partitionBy(key).orderBy("t", "file_id")
     opened = opened.withColumns(
         {"ends_at": F.lead("t").over(w), "closed_by": F.lead("file_id").over(w), "_first": F.row_number().over(w) == 1}
     )
     new_versions = opened.select(
-        F.xxhash64("station_key", "t", "file_id").alias("id"),
-        "station_key",
+        F.xxhash64(key, "t", "file_id").alias("id"),
+        key,
         *attrs,
         F.col("ends_at").isNull().alias("is_current"),
         F.col("t").alias("start_date"),
         F.col("ends_at").alias("end_date"),
     )
     first_change = opened.filter("_first").select(
-        "station_key", F.col("t").alias("_close_t"), F.col("file_id").alias("_close_by")
+        key, F.col("t").alias("_close_t"), F.col("file_id").alias("_close_by")
     )
-    h = history.select(*HISTORY_COLUMNS).join(first_change, "station_key", "left")
+    h = history.select("id", key, *attrs, "is_current", "start_date", "end_date").join(first_change, key, "left")
     closes = F.col("is_current") & F.col("_close_t").isNotNull()
     kept = h.select(
         "id",
-        "station_key",
+        key,
         *attrs,
         F.when(closes, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         "start_date",

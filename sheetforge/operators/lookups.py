@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetforge.functions.text import fold_country, fold_label
-from sheetforge.operators.joins import sized_broadcast
 
 # Tier of each country_names column; aliases come after all of them.
 _NAME_TIERS = ("name", "official_name", "common_name", "alpha_2", "alpha_3")
@@ -51,8 +50,11 @@ def country_spellings(country_names: DataFrame, country_aliases: DataFrame) -> D
 
 
 def resolve_country(df: DataFrame, name_col: str, spellings: DataFrame, out: str = "country_code") -> DataFrame:
-    """Add ``out``: the code of ``name_col`` folded, or null when it resolves to nothing."""
-    lk = sized_broadcast(spellings).withColumnRenamed("code", out)
+    """Add ``out``: the code of ``name_col`` folded, or null when it resolves to nothing.
+
+    ``spellings`` comes from :func:`country_spellings`, size-checked by the caller.
+    """
+    lk = spellings.withColumnRenamed("code", out)
     return (
         df.withColumn("_folded", fold_country(F.col(name_col)))
         .join(lk, F.col("_folded") == F.col("folded"), "left")
@@ -60,18 +62,21 @@ def resolve_country(df: DataFrame, name_col: str, spellings: DataFrame, out: str
     )
 
 
-def alias_contained(texts: DataFrame, text_col: str, country_aliases: DataFrame, out: str = "country_code") -> DataFrame:
+def folded_aliases(country_aliases: DataFrame) -> DataFrame:
+    """``_alias, code, priority``: aliases folded like affiliate texts, blanks left out."""
+    return country_aliases.select(
+        fold_label(F.col("alias"), backslash=False).alias("_alias"), "code", "priority"
+    ).filter(F.col("_alias") != "")
+
+
+def alias_contained(texts: DataFrame, text_col: str, aliases: DataFrame, out: str = "country_code") -> DataFrame:
     """Add ``out``: code of the lowest-priority alias contained in the folded text, else ``''``.
 
     Substrings count (``nigeria`` contains ``niger``), so declaration order
     decides. Works on the distinct texts only and joins the answer back; the
-    theta join is against the fixed alias table, broadcast after a size check.
+    theta join is against the fixed alias table from :func:`folded_aliases`,
+    broadcast after a size check by the caller.
     """
-    aliases = sized_broadcast(
-        country_aliases.select(
-            fold_label(F.col("alias"), backslash=False).alias("_alias"), "code", "priority"
-        ).filter(F.col("_alias") != "")
-    )
     distinct = texts.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
     folded = distinct.withColumn("_ftext", fold_label(F.col("_text"), backslash=False))
     hits = folded.join(aliases, F.col("_ftext").contains(F.col("_alias")), "left")

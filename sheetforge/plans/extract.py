@@ -25,18 +25,24 @@ from sheetforge.operators.layout import (
     rule_blocks,
     unpivot_kept,
 )
-from sheetforge.operators.lookups import alias_contained, country_spellings, resolve_country
+from sheetforge.operators.joins import sized_broadcast
+from sheetforge.operators.lookups import alias_contained, country_spellings, folded_aliases, resolve_country
 from sheetforge.sources.deliveries import EXTRACTION, INVARIANTS, files_of_kind
 from sheetforge.sources.grid import cleaned_cells, workbook_grid
 
 
 class Lookups:
-    """The fixed country tables, reduced once to one code per folded spelling."""
+    """The fixed country tables, reduced once to one code per folded spelling.
+
+    Both lookups are size-checked once here and then broadcast wherever they
+    are joined.
+    """
 
     def __init__(self, country_names: DataFrame, country_aliases: DataFrame):
         self.country_names = country_names
         self.country_aliases = country_aliases
-        self.spellings = country_spellings(country_names, country_aliases)
+        self.spellings = sized_broadcast(country_spellings(country_names, country_aliases))
+        self.aliases = sized_broadcast(folded_aliases(country_aliases))
 
 
 # ---------------------------------------------------------------- invariants
@@ -214,7 +220,7 @@ def extract_master(deliveries: DataFrame, sheet_rows: DataFrame, lookups: Lookup
         "row_idx",
         *[clean_cell(_cell(F.col(f"_p_{f}"))).alias(f) for f in ("affiliate", "station_code", "station_name", "management_method")],
     )
-    out = alias_contained(out, "affiliate", lookups.country_aliases)
+    out = alias_contained(out, "affiliate", lookups.aliases)
     out = out.join(_batch_dates(deliveries), "file_id")
     return out.select(
         "file_id", "row_idx", "batch_date", "affiliate", "station_code", "station_name", "management_method", "country_code"
@@ -297,7 +303,7 @@ def extract_inspections(deliveries: DataFrame, sheet_rows: DataFrame, lookups: L
         clean_cell(_cell(F.col("_ps"))).alias("sub_zone"),
         F.when(~F.isnan(count) & (count == F.floor(count)), count.cast("long")).alias("inspection_count"),
     )
-    out = alias_contained(out, "affiliate", lookups.country_aliases)
+    out = alias_contained(out, "affiliate", lookups.aliases)
     out = out.join(_batch_dates(deliveries), "file_id")
     return out.select(
         "file_id", "row_idx", "batch_date", "affiliate", "sub_zone", "inspection_count", "country_code"
