@@ -10,6 +10,7 @@ with word-sized bit operations, O(len_b) big-integer steps per pair.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +42,67 @@ def ratio(a: str | None, b: str | None) -> float:
     return 200.0 * lcs_length(a, b) / total
 
 
+def _byte_codes(strings: np.ndarray, width: int) -> np.ndarray:
+    """ASCII strings as a zero-padded ``(n, width)`` byte matrix."""
+    if width == 0:
+        return np.zeros((len(strings), 0), dtype=np.uint8)
+    return np.array(strings.tolist(), dtype=f"S{width}").view(np.uint8).reshape(len(strings), width)
+
+
+def ratios(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Scores of many pairs at once.
+
+    ASCII pairs whose first string fits in 64 characters run the
+    bit-parallel recurrence on ``uint64`` vectors: the match masks are built
+    one character position at a time for the whole batch, and each position
+    of the second strings is one step of a few numpy operations. Other pairs
+    take the scalar path.
+    """
+    a = a.fillna("").astype(str).to_numpy(dtype=object)
+    b = b.fillna("").astype(str).to_numpy(dtype=object)
+    n = len(a)
+    la = np.fromiter((len(x) for x in a), dtype=np.int64, count=n)
+    lb = np.fromiter((len(x) for x in b), dtype=np.int64, count=n)
+    ascii_ = np.fromiter((x.isascii() and y.isascii() for x, y in zip(a, b)), dtype=bool, count=n)
+    lcs = np.zeros(n, dtype=np.int64)
+    both = (la > 0) & (lb > 0)
+    fast = both & ascii_ & (la <= 64)
+    for i in np.nonzero(both & ~fast)[0]:
+        lcs[i] = lcs_length(a[i], b[i])
+    idx = np.nonzero(fast)[0]
+    if len(idx):
+        wa, wb = int(la[idx].max()), int(lb[idx].max())
+        ca = _byte_codes(a[idx], wa)
+        cb = _byte_codes(b[idx], wb)
+        # Compact alphabet; code 0 (padding) maps to an always-empty mask.
+        used = np.unique(np.concatenate([ca.ravel(), cb.ravel(), np.zeros(1, dtype=np.uint8)]))
+        lut = np.zeros(256, dtype=np.int64)
+        lut[used] = np.arange(len(used))
+        ka, kb = lut[ca], lut[cb]
+        m = len(idx)
+        rows = np.arange(m)
+        masks = np.zeros((m, len(used)), dtype=np.uint64)
+        for p in range(wa):
+            masks[rows, ka[:, p]] |= np.uint64(1 << p)
+        masks[:, 0] = 0
+        la_f = la[idx].astype(np.uint64)
+        full = np.where(la_f == 64, np.uint64(0xFFFFFFFFFFFFFFFF), (np.uint64(1) << la_f) - np.uint64(1))
+        v = full.copy()
+        with np.errstate(over="ignore"):
+            for j in range(wb):
+                u = v & masks[rows, kb[:, j]]
+                v = ((v + u) | (v - u)) & full
+        lcs[idx] = la[idx] - np.bitwise_count(v).astype(np.int64)
+    total = la + lb
+    out = np.zeros(n, dtype=np.float64)
+    nz = total > 0
+    out[nz] = 200.0 * lcs[nz] / total[nz]
+    return out
+
+
 @F.pandas_udf(T.DoubleType())
 def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([ratio(x, y) for x, y in zip(a, b)], dtype="float64")
+    return pd.Series(ratios(a, b), dtype="float64")
 
 
 def similarity(a: Column, b: Column) -> Column:

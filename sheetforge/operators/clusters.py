@@ -8,7 +8,8 @@ smallest label of its rows, each row the smallest label of its groups, until
 nothing changes. Every step is a partially aggregated ``groupBy`` and an
 equi-join, so a group holding a third of all rows costs one aggregation, not
 its square. Lineage is cut every few rounds with a reliable checkpoint in the
-session's checkpoint folder.
+session's checkpoint folder when it names one; otherwise each round is
+persisted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetforge.session import checkpoint_dir
+from sheetforge.session import has_checkpoint_dir, materialize
 
 ROW_KEY = ["file_id", "sheet_idx", "row_idx"]
 
@@ -34,8 +35,8 @@ def identity_clusters(keyed: DataFrame, max_rounds: int = 100, checkpoint_every:
     )
     member = rows.select("node", F.explode(F.array("g1", "g2")).alias("grp")).filter(F.col("grp").isNotNull())
     labels = rows.select("node", F.col("node").alias("label"))
-    checkpoint_dir(keyed.sparkSession)
-    member = member.checkpoint(eager=True)
+    member = materialize(member)
+    reliable = has_checkpoint_dir(keyed.sparkSession)
     previous = None
     for rnd in range(max_rounds):
         grp_label = member.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
@@ -43,7 +44,7 @@ def identity_clusters(keyed: DataFrame, max_rounds: int = 100, checkpoint_every:
         new = labels.join(via_groups, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("glabel"), F.col("label"))).alias("label")
         )
-        if rnd % checkpoint_every == checkpoint_every - 1:
+        if reliable and rnd % checkpoint_every == checkpoint_every - 1:
             new = new.checkpoint(eager=True)
         else:
             new = new.cache()

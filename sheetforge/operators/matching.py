@@ -22,6 +22,8 @@ from sheetforge.functions.codes import digits_code, norm_country
 from sheetforge.functions.similarity import can_reach, similarity
 from sheetforge.functions.text import normalize_match_text, token_sort
 from sheetforge.operators.joins import sized_broadcast
+from sheetforge.operators.near_duplicates import cross_similar_pairs
+from sheetforge.session import materialize
 
 REGISTER_KEY = ["file_id", "sheet_idx", "row_idx"]
 
@@ -79,27 +81,14 @@ def name_candidates(master: DataFrame) -> DataFrame:
     return m.groupBy("_ts").agg(F.min("row_idx").alias("master_row_idx")).withColumn("_len", F.length("_ts"))
 
 
-def best_name_match(
-    names: DataFrame,
-    master: DataFrame,
-    threshold: float = P.MATCH_THRESHOLD,
-    salts: int = 16,
-) -> DataFrame:
-    """``_ts, master_row_idx, score`` for each distinct token-sort form in ``names._ts``.
+def _band_scan(rest: DataFrame, cands: DataFrame, threshold: float, salts: int) -> DataFrame:
+    """Score ``rest._ts`` against every candidate whose length can reach ``threshold``.
 
-    Exact forms are found by an equi-join (score 100, the maximum). The
-    others are scored against every candidate whose length can reach the
-    threshold: the query side is expanded over the candidate lengths it can
-    pair with, and joined on ``(length, salt)``; the salt spreads candidates
-    of one common length over ``salts`` tasks. The best candidate per query is
-    kept by a partial ``max_by`` aggregation, so no query's pairs are gathered
-    in one place. Forms with no candidate at or above the threshold get nulls.
+    The query side is expanded over the candidate lengths it can pair with
+    and joined on ``(length, salt)``; the salt spreads candidates of one
+    common length over ``salts`` tasks.
     """
-    cands = name_candidates(master)
-    q = names.select("_ts").filter(F.col("_ts").isNotNull() & (F.col("_ts") != "")).distinct()
-    exact = q.join(cands.select("_ts", "master_row_idx"), "_ts").withColumn("score", F.lit(100.0))
-    rest = q.join(cands.select("_ts"), "_ts", "left_anti").withColumn("_qlen", F.length("_ts"))
-
+    rest = rest.withColumn("_qlen", F.length("_ts"))
     lengths = sized_broadcast(cands.select(F.col("_len").alias("_clen")).distinct())
     q_len = rest.join(lengths, can_reach(F.col("_qlen"), F.col("_clen"), threshold))
     q_len = q_len.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -110,14 +99,60 @@ def best_name_match(
         F.pmod(F.xxhash64("_ts"), F.lit(salts)).cast("int").alias("_salt"),
     )
     pairs = q_len.join(c, ["_clen", "_salt"]).select("_ts", "_cts", "master_row_idx")
-    scored = pairs.withColumn("score", similarity(F.col("_ts"), F.col("_cts"))).filter(
+    return pairs.withColumn("score", similarity(F.col("_ts"), F.col("_cts"))).filter(
         F.col("score") >= F.lit(float(threshold))
     )
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    """Best candidate per query: highest score, ties to the smaller master row."""
     best = scored.groupBy("_ts").agg(
         F.max_by(F.struct("master_row_idx", "score"), F.struct("score", -F.col("master_row_idx"))).alias("_b")
     )
-    best = best.select("_ts", "_b.master_row_idx", "_b.score")
-    return exact.select("_ts", "master_row_idx", "score").unionByName(best)
+    return best.select("_ts", "_b.master_row_idx", "_b.score")
+
+
+def best_name_match(
+    names: DataFrame,
+    master: DataFrame,
+    threshold: float = P.MATCH_THRESHOLD,
+    salts: int = 16,
+    high: float | None = None,
+) -> DataFrame:
+    """``_ts, master_row_idx, score`` for each distinct token-sort form in ``names._ts``.
+
+    Exact in up to three steps, each settling the queries it can:
+
+    1. identical forms score 100, the maximum, and are found by an equi-join;
+    2. with ``high`` set, every candidate scoring at least ``high`` is found
+       by the partition filter of :func:`cross_similar_pairs` (an equi-join on
+       segments); a query with such a candidate has its best among them, since
+       every candidate it missed scores below ``high``. The filter pays off
+       for short names; its substring windows grow quickly with name length,
+       so it is off by default;
+    3. only the queries left are scored against every candidate whose length
+       can reach ``threshold``.
+
+    The best candidate per query is kept by a partial ``max_by`` aggregation,
+    so no query's pairs are gathered in one place. Forms with no candidate at
+    or above the threshold are absent.
+    """
+    cands = materialize(name_candidates(master))
+    q = materialize(names.select("_ts").filter(F.col("_ts").isNotNull() & (F.col("_ts") != "")).distinct())
+    exact = q.join(cands.select("_ts", "master_row_idx"), "_ts").withColumn("score", F.lit(100.0))
+    rest = q.join(cands.select("_ts"), "_ts", "left_anti")
+    parts = [exact.select("_ts", "master_row_idx", "score")]
+    if high is not None and high > threshold and high > 50:
+        near = cross_similar_pairs(rest, cands, "_ts", high)
+        near = near.join(cands.select(F.col("_ts").alias("_c"), "master_row_idx"), "_c")
+        near_best = _best(near.select(F.col("_q").alias("_ts"), "master_row_idx", "score"))
+        parts.append(near_best)
+        rest = rest.join(near_best.select("_ts"), "_ts", "left_anti")
+    parts.append(_best(_band_scan(rest, cands, threshold, salts)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def match_by_name(
@@ -137,7 +172,7 @@ def match_register(
     The two branches are disjoint filters of one keyed register and are
     stacked again, so no row is added or lost.
     """
-    keyed = with_match_keys(register)
+    keyed = materialize(with_match_keys(register))
     by_code = match_by_code(keyed, master).withColumn("method", F.lit("code")).withColumn(
         "score", F.lit(None).cast("double")
     )

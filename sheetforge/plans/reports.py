@@ -23,6 +23,7 @@ from sheetforge.functions.text import (
     unicode_trim,
 )
 from sheetforge.operators.near_duplicates import similar_pairs
+from sheetforge.session import materialize
 from sheetforge.sources.deliveries import INVARIANTS, file_dates, files_of_kind, newest_per
 
 SHEET_KEY = ["file_id", "sheet_idx"]
@@ -261,6 +262,7 @@ def fuzzy_duplicate_master_names(master: DataFrame, threshold: int = P.DUPLICATE
         "country_code",
         token_sort(normalize_match_text(F.col("station_name"))).alias("_ts"),
     ).filter((F.col("country_code") != "") & (F.col("_ts") != ""))
+    m = materialize(m)
     forms = m.select("country_code", "_ts").distinct()
     pairs = similar_pairs(forms, "country_code", "_ts", threshold)
     flipped = pairs.select("country_code", F.col("text_b").alias("text_a"), F.col("text_a").alias("text_b"), "score")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session; every one is a standard Spark option.
 DEFAULT_CONF = {
@@ -39,3 +40,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses.
+
+    With a checkpoint folder named in the session the rows are written there
+    by a reliable checkpoint, which also cuts the lineage; without one they
+    are persisted to executor memory and disk, and lost blocks are recomputed
+    from the lineage.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
