@@ -17,6 +17,7 @@ from sheetforge.operators import history as H
 from sheetforge.sources.deliveries import STATIONS, files_of_kind
 
 UPDATE_KEY = ["file_id", "line"]
+UPDATE_COLUMNS = ["file_id", "line", *P.HISTORY_ATTRIBUTES]
 
 
 def station_files(deliveries: DataFrame) -> DataFrame:
@@ -25,8 +26,12 @@ def station_files(deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_rows(deliveries: DataFrame, station_updates: DataFrame) -> DataFrame:
-    """Station rows of stations deliveries, repeated copies of one line removed."""
-    rows = station_updates.dropDuplicates(UPDATE_KEY)
+    """Station rows of stations deliveries, repeated copies of one line removed.
+
+    Copies of a line are identical, so ``distinct`` (a hash aggregation)
+    removes them.
+    """
+    rows = station_updates.select(*UPDATE_COLUMNS).distinct()
     return rows.join(station_files(deliveries), "file_id")
 
 

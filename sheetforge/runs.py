@@ -198,7 +198,7 @@ def station_keys(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse business key of every delivered station row."""
     u = Tables(spark, base).station_updates
     k = station_key(F.col("country_code"), F.col("cost_center"), F.col("station_name"))
-    return u.select("file_id", "line", k.alias("station_key")).dropDuplicates(["file_id", "line"])
+    return u.select("file_id", "line", k.alias("station_key")).distinct()
 
 
 # ---------------------------------------------------------------- manifest

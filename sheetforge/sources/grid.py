@@ -14,6 +14,7 @@ from sheetforge.functions.text import clean_cell
 from sheetforge.sources.deliveries import files_of_kind
 
 GRID_KEY = ["file_id", "sheet_idx", "row_idx"]
+GRID_COLUMNS = ["file_id", "sheet_idx", "sheet", "row_idx", "cells", "error"]
 
 
 def workbook_grid(deliveries: DataFrame, sheet_rows: DataFrame, kind: str, sheets=None) -> DataFrame:
@@ -35,7 +36,7 @@ def workbook_grid(deliveries: DataFrame, sheet_rows: DataFrame, kind: str, sheet
             .distinct()
         )
         g = g.join(named, ["file_id", "sheet_idx"], "left_semi")
-    return g.dropDuplicates(GRID_KEY)
+    return g.select(*GRID_COLUMNS).distinct()
 
 
 def cleaned_cells(cells):
@@ -68,7 +69,7 @@ def table_scan(sheet_rows: DataFrame, header_row: int = 0) -> DataFrame:
     long form, so sheets with different headers share one plan; ``column`` is
     the trimmed header text of the cell's position (``col_<n>`` when blank).
     """
-    g = sheet_rows.filter(F.col("row_idx").isNotNull()).dropDuplicates(GRID_KEY)
+    g = sheet_rows.filter(F.col("row_idx").isNotNull()).select(*GRID_COLUMNS).distinct()
     headers = g.filter(F.col("row_idx") == header_row).select(
         "file_id", "sheet_idx", cleaned_cells(F.col("cells")).alias("_hdr")
     )
