@@ -92,3 +92,61 @@ def current_stations(station_history: DataFrame) -> DataFrame:
     return station_history.filter(F.col("is_current")).select(
         "id", "station_key", *P.HISTORY_ATTRIBUTES, "start_date"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). The station key
+# expression is shared by the three statements below.
+_STATION_KEY_SQL = """coalesce(country_code, '') || '_' ||
+  CASE WHEN length(coalesce(cost_center, '')) > 2
+        AND lower(coalesce(cost_center, '')) <> lower(coalesce(country_code, ''))
+       THEN cost_center ELSE coalesce(station_name, '') END"""
+
+# Business key of every delivered station row; tests compare station_keys with it.
+STATION_KEYS_SQL = f"""
+SELECT DISTINCT file_id, line, {_STATION_KEY_SQL} AS station_key
+FROM station_updates
+"""
+
+# Open versions of the warehouse history; tests compare current_stations with it.
+CURRENT_STATIONS_SQL = """
+SELECT id, station_key, country_code, cost_center, station_name, city, segmentation,
+       management_method, start_date
+FROM station_history
+WHERE is_current
+"""
+
+
+def _canon_sql(c: str) -> str:
+    return f"nfc_normalize(regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g'))"
+
+
+# Changes of the first stations delivery against the current history;
+# tests compare classify_changes with it.
+CLASSIFY_CHANGES_SQL = f"""
+WITH first_file AS (
+  SELECT arg_min(file_id, (modified_at, file_id)) AS file_id
+  FROM deliveries WHERE lower(file_name) LIKE 'stations%'
+),
+u AS (
+  SELECT DISTINCT * FROM station_updates
+  WHERE file_id = (SELECT file_id FROM first_file)
+    AND cost_center IS NOT NULL AND country_code IS NOT NULL
+),
+k AS (SELECT *, {_STATION_KEY_SQL} AS station_key FROM u),
+b AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY station_key ORDER BY line) = 1),
+c AS (
+  SELECT * FROM station_history WHERE is_current
+  QUALIFY row_number() OVER (PARTITION BY station_key ORDER BY start_date DESC, id DESC) = 1
+),
+j AS (
+  SELECT b.station_key, b.line, c.station_key IS NOT NULL AS known,
+         list_filter([
+           {", ".join(f"CASE WHEN {_canon_sql('b.' + a)} <> {_canon_sql('c.' + a)} THEN '{a}' END" for a in P.HISTORY_ATTRIBUTES)}
+         ], lambda x: x IS NOT NULL) AS diffs
+  FROM b LEFT JOIN c ON b.station_key = c.station_key
+)
+SELECT station_key, line,
+       CASE WHEN NOT known THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+       CASE WHEN known THEN diffs ELSE []::VARCHAR[] END AS diff_columns
+FROM j
+"""

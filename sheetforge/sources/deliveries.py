@@ -113,3 +113,41 @@ def delivery_catalog(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         .otherwise(~F.col("_err"))
         .alias("readable"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the newest
+# delivery of each kind; tests compare latest_delivery with it.
+LATEST_DELIVERY_SQL = """
+WITH k AS (
+  SELECT CASE
+           WHEN lower(file_name) LIKE 'invariants%' THEN 'invariants'
+           WHEN lower(file_name) LIKE 'extraction%' AND lower(file_name) LIKE '%.xlsx' THEN 'extraction'
+           WHEN lower(file_name) LIKE 'stations%' THEN 'stations'
+         END AS kind,
+         file_id, file_name, modified_at
+  FROM deliveries
+)
+SELECT kind, file_id, file_name, modified_at
+FROM k
+WHERE kind IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY kind ORDER BY modified_at DESC, file_id DESC) = 1
+"""
+
+# Reference SQL for route_files: longest matching prefix, newest file per target.
+ROUTE_FILES_SQL = """
+WITH f AS (
+  SELECT file_id, modified_at,
+         trim(regexp_replace(strip_accents(lower(file_name)), '[^a-z0-9]+', '_', 'g'), '_') AS norm
+  FROM deliveries
+),
+m AS (
+  SELECT f.file_id, f.modified_at, r.target, r.keys, length(r.prefix) AS plen
+  FROM f JOIN load_routes r ON starts_with(f.norm, r.prefix)
+),
+b AS (
+  SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY plen DESC) = 1
+)
+SELECT file_id, target, keys,
+       row_number() OVER (PARTITION BY target ORDER BY modified_at DESC, file_id DESC) = 1 AS latest
+FROM b
+"""
