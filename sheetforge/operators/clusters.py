@@ -42,17 +42,19 @@ def identity_clusters(keyed: DataFrame, max_rounds: int = 100, checkpoint_every:
         grp_label = member.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         via_groups = member.join(grp_label, "grp").groupBy("node").agg(F.min("glabel").alias("glabel"))
         new = labels.join(via_groups, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("glabel"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("glabel"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("glabel") < F.col("label"), F.lit(False)).alias("_moved"),
         )
         if reliable and rnd % checkpoint_every == checkpoint_every - 1:
             new = new.checkpoint(eager=True)
         else:
             new = new.cache()
-        old = labels.select("node", F.col("label").alias("_old"))
-        changed = new.join(old, "node").agg(F.count_if(F.col("label") != F.col("_old"))).first()[0]
+        changed = new.agg(F.count_if("_moved")).first()[0]
         if previous is not None:
             previous.unpersist()
-        previous, labels = new, new
+        previous = new
+        labels = new.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))

@@ -38,7 +38,8 @@ def header_layout(
 ) -> DataFrame:
     """Per sheet: ``header_idx`` (first probed row containing a keyword, else
     ``default_row``), ``found``, the cleaned header and title-row cells, and the
-    sheet's name, row count, width and error flag."""
+    sheet's name, row count, width and error flag. ``header_raw`` keeps the
+    header cells as delivered."""
     prof = sheet_profile(grid, probe_rows)
     hits = F.filter(
         F.col("head"),
@@ -47,7 +48,8 @@ def header_layout(
     first_hit = F.try_element_at(hits, F.lit(1))["row_idx"]
     prof = prof.withColumn("found", first_hit.isNotNull())
     prof = prof.withColumn("header_idx", F.coalesce(first_hit, F.lit(default_row)).cast("long"))
-    prof = prof.withColumn("header_cells", cleaned_cells(_row_cells(F.col("head"), F.col("header_idx"))))
+    prof = prof.withColumn("header_raw", _row_cells(F.col("head"), F.col("header_idx")))
+    prof = prof.withColumn("header_cells", cleaned_cells(F.col("header_raw")))
     prof = prof.withColumn("top_cells", cleaned_cells(_row_cells(F.col("head"), F.col("header_idx") - 1)))
     return prof.drop("head")
 

@@ -355,12 +355,12 @@ def sanitize_headers(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
     names = F.transform(F.col("header_cells"), lambda h: sanitize_name(h))
     named = layout.select(
-        "file_id", "sheet", "header_cells", _unique_names(names).alias("_names")
+        "file_id", "sheet", "header_raw", _unique_names(names).alias("_names")
     )
     return named.select(
         "file_id",
         "sheet",
-        F.posexplode(F.arrays_zip(F.col("header_cells").alias("raw"), F.col("_names").alias("name"))).alias(
+        F.posexplode(F.arrays_zip(F.col("header_raw").alias("raw"), F.col("_names").alias("name"))).alias(
             "position", "_z"
         ),
     ).select("file_id", "sheet", F.col("position").cast("int"), F.col("_z.raw").alias("raw"), F.col("_z.name").alias("name"))
