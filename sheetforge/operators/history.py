@@ -62,6 +62,22 @@ def keyed_batch(updates: DataFrame, attrs: Sequence[str] = P.HISTORY_ATTRIBUTES)
     return first.select("file_id", "station_key", *[F.col(f"_r.{c}").alias(c) for c in ["line", *attrs]])
 
 
+def init_history(batch: DataFrame, attrs: Sequence[str], key: str = "station_key") -> DataFrame:
+    """An empty history for a table first loaded from ``batch``.
+
+    The key and attributes keep the batch's types; the version id and the
+    three validity columns are added. Nothing is read.
+    """
+    return batch.limit(0).select(
+        F.lit(None).cast("long").alias("id"),
+        F.col(key),
+        *[F.col(a) for a in attrs],
+        F.lit(None).cast("boolean").alias("is_current"),
+        F.lit(None).cast("timestamp_ntz").alias("start_date"),
+        F.lit(None).cast("timestamp_ntz").alias("end_date"),
+    )
+
+
 def current_versions(history: DataFrame, key: str = "station_key") -> DataFrame:
     """The open version of each key; the latest start wins when several are open."""
     cur = history.filter(F.col("is_current"))

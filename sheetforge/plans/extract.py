@@ -73,14 +73,24 @@ def country_sheets(layout: DataFrame) -> DataFrame:
     )
 
 
-def extract_stations(deliveries: DataFrame, sheet_rows: DataFrame, lookups: Lookups) -> DataFrame:
+def extract_stations(
+    deliveries: DataFrame,
+    sheet_rows: DataFrame,
+    lookups: Lookups,
+    exclude_patterns: Sequence[str] = (),
+) -> DataFrame:
     """Station register: every row below the header of every country sheet.
 
     The first five cells are the station attributes by position, trimmed with
-    blanks as null; rows with all five null are skipped.
+    blanks as null; rows with all five null are skipped. Sheets whose name
+    matches one of ``exclude_patterns`` (regular expressions, case ignored)
+    are left out before anything else.
     """
     grid, layout = invariants_layout(deliveries, sheet_rows, lookups)
-    rows = data_rows(grid, country_sheets(layout), ["sheet", "country_code"])
+    sheets = country_sheets(layout)
+    for pattern in exclude_patterns:
+        sheets = sheets.filter(~F.coalesce(F.col("sheet").rlike(f"(?i){pattern}"), F.lit(False)))
+    rows = data_rows(grid, sheets, ["sheet", "country_code"])
     five = [cell_at(i).alias(name) for i, name in enumerate(P.STATION_FIELDS)]
     out = rows.select("file_id", "sheet_idx", "row_idx", "sheet", *five, "country_code")
     return out.dropna(how="all", subset=list(P.STATION_FIELDS))

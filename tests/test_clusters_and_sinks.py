@@ -91,3 +91,12 @@ def test_write_stage_tables_subset_keeps_other_dates(spark, small, tmpdir_run):
     some = [r.batch_date for r in full.select("batch_date").distinct().limit(2).collect()]
     again = jobs.write_stage_tables(spark, small, out, batch_dates=some)
     assert again.count() == n
+
+
+def test_monthly_run_loads_once(spark, small, tmpdir_run):
+    out = os.path.join(tmpdir_run, "histories")
+    first = {r.target: r for r in jobs.stage_affiliate_load(spark, small, out).collect()}
+    assert len(first) == 6
+    assert all(r.inserted > 0 for r in first.values())
+    again = {r.target: r for r in jobs.stage_affiliate_load(spark, small, out).collect()}
+    assert all(r.inserted == 0 and r.closed == 0 for r in again.values())
