@@ -26,6 +26,7 @@ from sheetforge.plans import reports as R
 from sheetforge.plans import warehouse as W
 from sheetforge.sources import deliveries as D
 from sheetforge.sources.grid import table_scan as grid_table_scan
+from sheetforge.session import materialize
 from sheetforge.sources.tables import Tables
 
 REGISTER_COLUMNS = [
@@ -58,7 +59,8 @@ class Inputs:
 
     @cached_property
     def master(self) -> DataFrame:
-        return EN.newest_master(self.master_all, self.t.deliveries, self.t.sheet_rows)
+        """The newest master list, computed once: it is one workbook's rows, read by several joins."""
+        return materialize(EN.newest_master(self.master_all, self.t.deliveries, self.t.sheet_rows))
 
     @cached_property
     def answers(self) -> DataFrame:

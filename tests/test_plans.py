@@ -43,3 +43,14 @@ def test_scans_prune_columns(spark, small):
     # The manifest is read for two columns only, with the kind filter pushed into the scan.
     assert "ReadSchema: struct<file_id:bigint,file_name:string>" in plan
     assert "IsNotNull(file_id)" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    def rows(n):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            return sorted(map(tuple, runs.compliance_rate_by_country_rule(spark, small).collect()), key=repr)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert rows(3) == rows(17)
