@@ -2,7 +2,7 @@
 
 Rule ``EP11`` rows of the study take their status from the newest scored
 questionnaire; register rows are repaired against the newest master list.
-Both pick their reference snapshot with an aggregation over the delivery
+Both pick the snapshot they use with an aggregation over the delivery
 manifest, never by listing files on the driver.
 """
 

@@ -94,7 +94,7 @@ def current_stations(station_history: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names). The station key
+# Equivalent DuckDB SQL, over the tables as views under their names. The station key
 # expression is shared by the three statements below.
 _STATION_KEY_SQL = """coalesce(country_code, '') || '_' ||
   CASE WHEN length(coalesce(cost_center, '')) > 2

@@ -108,3 +108,6 @@ HISTORY_ATTRIBUTES = (
 
 # Files older than this (by name date) are reported late.
 LATE_DELIVERY_DAYS = 7
+
+# Months of the delivery span reported by the month-end history view (first days).
+HISTORY_SPAN = ("2024-07-01", "2025-12-01")

@@ -436,9 +436,8 @@ def current_stations(spark: SparkSession, base: str) -> DataFrame:
 def history_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Station attributes valid at the end of each month of the span."""
     h = Inputs(spark, base).history[0]
-    return H.as_of_month_ends(
-        h, "2024-07-01", "2025-12-01", ["station_name", "city", "segmentation", "management_method"]
-    )
+    first, last = P.HISTORY_SPAN
+    return H.as_of_month_ends(h, first, last, ["station_name", "city", "segmentation", "management_method"])
 
 
 def station_churn_monthly(spark: SparkSession, base: str) -> DataFrame:

@@ -115,7 +115,7 @@ def delivery_catalog(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the newest
+# Equivalent DuckDB SQL, over the tables as views under their names, for the newest
 # delivery of each kind; tests compare latest_delivery with it.
 LATEST_DELIVERY_SQL = """
 WITH k AS (
@@ -133,7 +133,7 @@ WHERE kind IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY kind ORDER BY modified_at DESC, file_id DESC) = 1
 """
 
-# Reference SQL for route_files: longest matching prefix, newest file per target.
+# Equivalent DuckDB SQL for route_files: longest matching prefix, newest file per target.
 ROUTE_FILES_SQL = """
 WITH f AS (
   SELECT file_id, modified_at,

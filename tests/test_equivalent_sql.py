@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their equivalent SQL, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -27,7 +27,7 @@ def canon(v):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_equivalent_sql(spark, data_root, scale, name):
     base = f"{data_root}/{scale}"
     fn, sql = CASES[name]
     df = fn(spark, base)

@@ -3,11 +3,9 @@
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from sheetforge import runs
 from sheetforge.functions.similarity import lcs_length, ratio
-from sheetforge.operators import matching as M
 from sheetforge.operators.near_duplicates import similar_pairs
 
 
