@@ -374,3 +374,28 @@ def sanitize_headers(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
             "position", "_z"
         ),
     ).select("file_id", "sheet", F.col("position").cast("int"), F.col("_z.raw").alias("raw"), F.col("_z.name").alias("name"))
+
+
+def _contains_any_sql(text: str, words) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words) + ")"
+
+
+# Equivalent DuckDB SQL for header_rows, over the tables as views under their
+# names, built from the same keyword preset.
+HEADER_ROWS_SQL = f"""
+WITH f AS (SELECT file_id FROM deliveries WHERE lower(file_name) LIKE 'invariants%'),
+r AS (
+  SELECT DISTINCT s.file_id, s.sheet_idx, s.row_idx, s.cells
+  FROM sheet_rows s JOIN f USING (file_id)
+  WHERE s.row_idx IS NOT NULL AND s.sheet_idx IS NOT NULL
+),
+h AS (
+  SELECT file_id, sheet_idx,
+         min(CASE WHEN row_idx < {P.HEADER_PROBE_ROWS}
+                   AND {_contains_any_sql("lower(array_to_string(cells, ' '))", P.STATION_HEADER_KEYWORDS)}
+                  THEN row_idx END) AS hit
+  FROM r GROUP BY file_id, sheet_idx
+)
+SELECT file_id, sheet_idx, coalesce(hit, {P.STATION_HEADER_DEFAULT}) AS header_idx, hit IS NOT NULL AS found
+FROM h
+"""

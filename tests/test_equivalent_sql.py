@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from sheetforge import runs
+from sheetforge.plans.extract import HEADER_ROWS_SQL
 from sheetforge.plans.warehouse import CLASSIFY_CHANGES_SQL, CURRENT_STATIONS_SQL, STATION_KEYS_SQL
 from sheetforge.sources.deliveries import LATEST_DELIVERY_SQL, ROUTE_FILES_SQL
 from sheetforge.sources.tables import TABLES
@@ -14,6 +15,7 @@ CASES = {
     "station_keys": (runs.station_keys, STATION_KEYS_SQL),
     "current_stations": (runs.current_stations, CURRENT_STATIONS_SQL),
     "classify_changes": (runs.classify_changes, CLASSIFY_CHANGES_SQL),
+    "header_rows": (runs.header_rows, HEADER_ROWS_SQL),
 }
 
 
