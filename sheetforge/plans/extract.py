@@ -399,3 +399,43 @@ h AS (
 SELECT file_id, sheet_idx, coalesce(hit, {P.STATION_HEADER_DEFAULT}) AS header_idx, hit IS NOT NULL AS found
 FROM h
 """
+
+
+def _fold_country_sql(c: str) -> str:
+    t = f"replace(replace(strip_accents(lower({c})), '’', ''''), '`', '''')"
+    return f"trim(regexp_replace({t}, '[\\s\\-_.]+', ' ', 'g'))"
+
+
+# Equivalent DuckDB SQL for sheet_report: country spellings (names first, then
+# aliases by priority), per-sheet sizes and the status of each sheet.
+SHEET_REPORT_SQL = f"""
+WITH f AS (SELECT file_id FROM deliveries WHERE lower(file_name) LIKE 'invariants%'),
+g AS (SELECT DISTINCT s.* FROM sheet_rows s JOIN f USING (file_id)),
+spell AS (
+  SELECT folded, arg_min(code, (tier, priority, code)) AS code FROM (
+    SELECT {_fold_country_sql('name')} AS folded, alpha_2 AS code, 0 AS tier, 0 AS priority FROM country_names
+    UNION ALL SELECT {_fold_country_sql('official_name')}, alpha_2, 1, 0 FROM country_names
+    UNION ALL SELECT {_fold_country_sql('common_name')}, alpha_2, 2, 0 FROM country_names
+    UNION ALL SELECT {_fold_country_sql('alpha_2')}, alpha_2, 3, 0 FROM country_names
+    UNION ALL SELECT {_fold_country_sql('alpha_3')}, alpha_2, 4, 0 FROM country_names
+    UNION ALL SELECT {_fold_country_sql('alias')}, code, 5, priority FROM country_aliases
+  ) WHERE folded IS NOT NULL AND folded <> ''
+  GROUP BY folded
+),
+p AS (
+  SELECT file_id, sheet_idx, min(sheet) AS sheet, count(row_idx) AS rows,
+         max(CASE WHEN row_idx IS NOT NULL THEN len(cells) END) AS width,
+         bool_or(error IS NOT NULL) AS has_error
+  FROM g GROUP BY file_id, sheet_idx
+),
+bad AS (SELECT DISTINCT file_id FROM p WHERE has_error)
+SELECT p.file_id, p.sheet_idx, p.sheet,
+       CASE WHEN bad.file_id IS NOT NULL THEN 'unreadable'
+            WHEN p.rows = 0 THEN 'empty'
+            WHEN sp.code IS NULL THEN 'not_country'
+            ELSE 'used' END AS status,
+       p.rows, p.width
+FROM p
+LEFT JOIN bad USING (file_id)
+LEFT JOIN spell sp ON sp.folded = {_fold_country_sql('p.sheet')}
+"""
