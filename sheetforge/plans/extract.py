@@ -406,12 +406,7 @@ def _fold_country_sql(c: str) -> str:
     return f"trim(regexp_replace({t}, '[\\s\\-_.]+', ' ', 'g'))"
 
 
-# Equivalent DuckDB SQL for sheet_report: country spellings (names first, then
-# aliases by priority), per-sheet sizes and the status of each sheet.
-SHEET_REPORT_SQL = f"""
-WITH f AS (SELECT file_id FROM deliveries WHERE lower(file_name) LIKE 'invariants%'),
-g AS (SELECT DISTINCT s.* FROM sheet_rows s JOIN f USING (file_id)),
-spell AS (
+_SPELLINGS_CTE = f"""spell AS (
   SELECT folded, arg_min(code, (tier, priority, code)) AS code FROM (
     SELECT {_fold_country_sql('name')} AS folded, alpha_2 AS code, 0 AS tier, 0 AS priority FROM country_names
     UNION ALL SELECT {_fold_country_sql('official_name')}, alpha_2, 1, 0 FROM country_names
@@ -422,7 +417,14 @@ spell AS (
   ) WHERE folded IS NOT NULL AND folded <> ''
   GROUP BY folded
 ),
-p AS (
+"""
+
+# Equivalent DuckDB SQL for sheet_report: country spellings (names first, then
+# aliases by priority), per-sheet sizes and the status of each sheet.
+SHEET_REPORT_SQL = f"""
+WITH f AS (SELECT file_id FROM deliveries WHERE lower(file_name) LIKE 'invariants%'),
+g AS (SELECT DISTINCT s.* FROM sheet_rows s JOIN f USING (file_id)),
+{_SPELLINGS_CTE}p AS (
   SELECT file_id, sheet_idx, min(sheet) AS sheet, count(row_idx) AS rows,
          max(CASE WHEN row_idx IS NOT NULL THEN len(cells) END) AS width,
          bool_or(error IS NOT NULL) AS has_error
@@ -439,3 +441,13 @@ FROM p
 LEFT JOIN bad USING (file_id)
 LEFT JOIN spell sp ON sp.folded = {_fold_country_sql('p.sheet')}
 """
+
+# Equivalent DuckDB SQL for extract_countries: raw sheet names of the
+# invariants workbooks that resolve to a country.
+EXTRACT_COUNTRIES_SQL = f"""
+WITH f AS (SELECT file_id FROM deliveries WHERE lower(file_name) LIKE 'invariants%'),
+n AS (SELECT DISTINCT s.sheet FROM sheet_rows s JOIN f USING (file_id) WHERE s.sheet IS NOT NULL),
+{_SPELLINGS_CTE}
+x AS (SELECT n.sheet AS country, sp.code AS country_code FROM n JOIN spell sp ON sp.folded = {_fold_country_sql('n.sheet')})
+SELECT country, country_code FROM x
+"""

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from sheetforge import runs
-from sheetforge.plans.extract import HEADER_ROWS_SQL, SHEET_REPORT_SQL
+from sheetforge.plans.extract import EXTRACT_COUNTRIES_SQL, HEADER_ROWS_SQL, SHEET_REPORT_SQL
 from sheetforge.plans.warehouse import CLASSIFY_CHANGES_SQL, CURRENT_STATIONS_SQL, STATION_KEYS_SQL
 from sheetforge.sources.deliveries import LATEST_DELIVERY_SQL, ROUTE_FILES_SQL
 from sheetforge.sources.tables import TABLES
@@ -17,6 +17,7 @@ CASES = {
     "classify_changes": (runs.classify_changes, CLASSIFY_CHANGES_SQL),
     "header_rows": (runs.header_rows, HEADER_ROWS_SQL),
     "sheet_report": (runs.sheet_report, SHEET_REPORT_SQL),
+    "extract_countries": (runs.extract_countries, EXTRACT_COUNTRIES_SQL),
 }
 
 
