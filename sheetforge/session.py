@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,17 +33,33 @@ def build_session(master: str | None = None, app_name: str = "sheetforge", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write there. The setting is
-    read from the session; a missing setting is an error, since a
-    machine-local fallback would not survive the loss of an executor.
+    Jobs that cut lineage or keep intermediate tables write there. A session
+    that runs inside one process has nothing to share, so it gets a fresh
+    temporary folder when the setting is missing. On a cluster a missing
+    setting is an error: a machine-local folder would not survive the loss of
+    an executor.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = tempfile.mkdtemp(prefix="checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
-    return d.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and keeps
+    columns compressed and prunable for several later reads.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
