@@ -155,7 +155,9 @@ def normalise_archives(records: DataFrame, folder: str) -> DataFrame:
                 offset, n = offset + len(data), n + 1
         return pa.table({"archive": [name], "n_records": pa.array([n], pa.int64())})
 
-    return stored(records.groupBy("archive").applyInArrow(run, "archive string, n_records long"), "archives")
+    # Rows are small but archives are not, so each gets a partition however few bytes its rows have.
+    spread = records.repartition(max(records.select("archive").distinct().count(), 1), "archive")
+    return stored(spread.groupBy("archive").applyInArrow(run, "archive string, n_records long"), "archives")
 
 
 def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
@@ -182,7 +184,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                 yield pa.RecordBatch.from_pylist(rows, READ)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
-    return archives.select("archive").repartition("archive").mapInArrow(run, schema)
+    return archives.select("archive").repartition(max(archives.count(), 1)).mapInArrow(run, schema)
 
 
 def parsed(data: bytes, payloads: bool) -> dict:
