@@ -30,6 +30,7 @@ from sheetforge.operators.components import connected_components
 from sheetforge.session import stored
 
 SEED = 42
+SPREAD = 20_000  # fingerprints whose variants one task emits
 # Bits set in each byte value, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -130,9 +131,9 @@ def fingerprint_links(marks: DataFrame, max_distance: int = 3) -> DataFrame:
         found = _verified(keys, marks.view(np.uint64), max_distance).view(np.int64) if len(keys) else np.empty((0, 2), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    variants = marks.select("fingerprint").filter("fingerprint is not null").distinct().mapInArrow(
-        emit, "variant long, fingerprint long"
-    )
+    # A fingerprint is small but its variants are not, so the rows are spread by number.
+    distinct = marks.select("fingerprint").filter("fingerprint is not null").distinct()
+    variants = distinct.repartition(marks.count() // SPREAD + 1).mapInArrow(emit, "variant long, fingerprint long")
     return variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(meet, "a long, b long")
 
 
