@@ -87,7 +87,8 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     path = ranked.filter(F.col("rank") <= per_tree).select("id", F.col("id").alias("leaf"), F.col("length").alias("place"))
     for k in range(len(hops) - 2, -1, -1):
         step = path.join(hops[k].filter("up is not null").select("id", "up"), "id")
-        path = path.union(step.select(F.col("up").alias("id"), "leaf", F.col("place") - 2**k))
+        # Stored, as each round reads the last one twice.
+        path = stored(path.union(step.select(F.col("up").alias("id"), "leaf", F.col("place") - 2**k)), "paths")
     return path.join(rows.select("id", "role", "text"), "id").select(
         F.col("id.tree_id").alias("tree_id"), F.col("leaf.message_id").alias("leaf_id"), "place", "role", "text"
     )
