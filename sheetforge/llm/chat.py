@@ -62,13 +62,13 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     Branches rank by mean score (null counts as 0), then by length, then by
     smallest leaf. A message whose parent is null or missing is a root.
     Messages that answer each other in a circle have no root; they and their
-    replies are on no path.
+    replies are on no path. Of rows that repeat a message id one counts.
     """
     key = F.struct("tree_id", "message_id")
     rows = stored(messages.select(
         key.alias("id"), F.struct("tree_id", F.col("parent_id").alias("message_id")).alias("up"),
         "role", "text", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
-    ), "messages")
+    ).groupBy("id").agg(F.min(F.struct("up", "role", "text", "total")).alias("first")).select("id", "first.*"), "messages")
     known = rows.select(F.col("id").alias("up"), F.lit(True).alias("known")).distinct()
     hop = rows.select("id", "up", "total", F.lit(1).cast("long").alias("length")).join(known, "up", "left")
     hop = stored(hop.select("id", F.when(F.col("known"), F.col("up")).alias("up"), "total", "length"), "hops")
@@ -76,10 +76,11 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     n, hops = rows.count(), [hop]
     while 2 ** len(hops) <= 2 * n and not hop.filter("up is not null").isEmpty():
         on = hop.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("length").alias("_length"))
-        hop = stored(hop.join(on, "up", "left").select(
-            "id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"),
-        ), "hops")
+        # Messages whose path has reached the root are done; only the others go on.
+        further = hop.filter("up is not null").join(on, "up").select(
+            "id", F.col("_up").alias("up"), F.col("total") + F.col("_total"), F.col("length") + F.col("_length")
+        )
+        hop = stored(hop.filter("up is null").union(further), "hops")
         hops.append(hop)
     ranked = leaves.join(hop.filter("up is null"), "id").withColumn("rank", F.row_number().over(
         W.partitionBy("id.tree_id").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "id.message_id")
