@@ -14,8 +14,8 @@ def digits_code(c: Column) -> Column:
 
 
 def alnum_code(c: Column) -> Column:
-    """ASCII letters and digits of a code, upper-cased; null counts as ``''``."""
-    return F.upper(F.regexp_replace(F.coalesce(c, F.lit("")), r"[^A-Za-z0-9]", ""))
+    """Letters and digits of a code, upper-cased; null counts as ``''``."""
+    return F.upper(F.regexp_replace(F.coalesce(c, F.lit("")), r"[^\p{L}\p{N}]", ""))
 
 
 def pad_code(c: Column, width: int) -> Column:

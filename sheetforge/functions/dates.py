@@ -1,7 +1,7 @@
 """Batch dates read from delivered file names.
 
 Each pattern collects every candidate in the name (digits never touching other
-digits), parses them with ``try_to_date`` so impossible dates become null, and
+digits, candidates free to overlap), parses them with ``try_to_date`` so impossible dates become null, and
 keeps the first valid one. Patterns are tried in a fixed order and the first
 pattern yielding a valid date wins.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EIGHT = r"(?<![0-9])[0-9]{8}(?![0-9])"
-_YEAR_FIRST = r"(?<![0-9])[0-9]{4}[-_.][0-9]{1,2}[-_.][0-9]{1,2}(?![0-9])"
-_DAY_FIRST = r"(?<![0-9])[0-9]{1,2}[-_.][0-9]{1,2}[-_.](?:[0-9]{4}|[0-9]{2})(?![0-9])"
+_YEAR_FIRST = r"(?<![0-9])(?=([0-9]{4}[-_.][0-9]{1,2}[-_.][0-9]{1,2})(?![0-9]))"
+_DAY_FIRST = r"(?<![0-9])(?=([0-9]{1,2}[-_.][0-9]{1,2}[-_.](?:[0-9]{4}|[0-9]{2}))(?![0-9]))"
 
 
 def _first_valid(candidates: Column, parse) -> Column:
@@ -35,7 +35,7 @@ def _year_first(name: Column) -> Column:
         p = _parts(s)
         return _ymd(p[0], p[1], p[2])
 
-    return _first_valid(F.regexp_extract_all(name, F.lit(_YEAR_FIRST), 0), parse)
+    return _first_valid(F.regexp_extract_all(name, F.lit(_YEAR_FIRST), 1), parse)
 
 
 def _day_first(name: Column) -> Column:
@@ -44,7 +44,7 @@ def _day_first(name: Column) -> Column:
         y = F.when(F.length(p[2]) == 2, F.concat(F.lit("20"), p[2])).otherwise(p[2])
         return _ymd(y, p[1], p[0])
 
-    return _first_valid(F.regexp_extract_all(name, F.lit(_DAY_FIRST), 0), parse)
+    return _first_valid(F.regexp_extract_all(name, F.lit(_DAY_FIRST), 1), parse)
 
 
 def _eight(name: Column, year_first: bool) -> Column:

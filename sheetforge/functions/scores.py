@@ -43,14 +43,18 @@ def score_status(status: Column) -> Column:
     )
 
 
+# Plain numbers; a cast alone would also take "2025d" or "Infinity".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def whole_number(c: Column) -> Column:
     """Text read as a whole int (``'2025.0'`` is 2025); null otherwise."""
-    d = c.try_cast("double")
+    d = F.when(F.trim(c).rlike(NUMBER), c.try_cast("double"))
     ok = ~F.isnan(d) & (F.abs(d) < 2**31) & (d == F.floor(d))
     return F.when(ok, d.cast("int"))
 
 
 def decimal_amount(c: Column) -> Column:
     """Amount text with spaces removed read as a number; null otherwise."""
-    d = F.regexp_replace(c, r"(?U)\s+", "").try_cast("double")
-    return F.when(~F.isnan(d), d)
+    plain = F.regexp_replace(c, r"(?U)\s+", "")
+    return F.when(plain.rlike(NUMBER), plain.try_cast("double"))

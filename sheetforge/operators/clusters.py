@@ -1,15 +1,9 @@
 """Connected groups of register rows that denote the same station.
 
 Rows are linked when they share a country and either a non-empty code or a
-non-empty normalized name. Instead of materializing row pairs (a popular code
-or name would make that quadratic), every row joins the two groups it
-belongs to, and labels propagate row -> group -> row: each group takes the
-smallest label of its rows, each row the smallest label of its groups, until
-nothing changes. Every step is a partially aggregated ``groupBy`` and an
-equi-join, so a group holding a third of all rows costs one aggregation, not
-its square. Lineage is cut every few rounds with a reliable checkpoint in the
-session's checkpoint folder when it names one; otherwise each round is
-persisted.
+non-empty normalized name. Every row links only to the first row of each group
+it belongs to, so a popular code or name costs one link per row, not a link
+per pair. Links are followed until none is left, however long the chain.
 """
 
 from __future__ import annotations
@@ -17,54 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetforge.session import has_checkpoint_dir, materialize
+from sheetforge.operators.components import connected_components
+from sheetforge.session import stored
 
 ROW_KEY = ["file_id", "sheet_idx", "row_idx"]
 
 
-def identity_clusters(keyed: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def identity_clusters(keyed: DataFrame) -> DataFrame:
     """``file_id, sheet_idx, row_idx, cluster_file_id, cluster_sheet_idx, cluster_row_idx, size``.
 
     ``keyed`` holds the row key plus ``norm_country``, ``digits_code`` and
     ``norm_name``. The cluster is named by its smallest row key.
     """
-    rows = keyed.select(
+    rows = stored(keyed.select(
         F.struct(*ROW_KEY).alias("node"),
         F.when(F.col("digits_code") != "", F.concat_ws("\u0001", F.lit("c"), "norm_country", "digits_code")).alias("g1"),
         F.when(F.col("norm_name") != "", F.concat_ws("\u0001", F.lit("n"), "norm_country", "norm_name")).alias("g2"),
-    )
+    ), "register")
     member = rows.select("node", F.explode(F.array("g1", "g2")).alias("grp")).filter(F.col("grp").isNotNull())
-    labels = rows.select("node", F.col("node").alias("label"))
-    member = materialize(member)
-    reliable = has_checkpoint_dir(keyed.sparkSession)
-    previous = None
-    for rnd in range(max_rounds):
-        grp_label = member.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        via_groups = member.join(grp_label, "grp").groupBy("node").agg(F.min("glabel").alias("glabel"))
-        new = labels.join(via_groups, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("glabel"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("glabel") < F.col("label"), F.lit(False)).alias("_moved"),
-        )
-        if reliable and rnd % checkpoint_every == checkpoint_every - 1:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.cache()
-        changed = new.agg(F.count_if("_moved")).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
+    first = member.groupBy("grp").agg(F.min("node").alias("b"))
+    found = connected_components(member.join(first, "grp").select(F.col("node").alias("a"), "b"))
+    labels = rows.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     out = labels.join(sizes, "label")
     return out.select(
-        F.col("node.file_id").alias("file_id"),
-        F.col("node.sheet_idx").alias("sheet_idx"),
-        F.col("node.row_idx").alias("row_idx"),
-        F.col("label.file_id").alias("cluster_file_id"),
-        F.col("label.sheet_idx").alias("cluster_sheet_idx"),
-        F.col("label.row_idx").alias("cluster_row_idx"),
-        "size",
+        *[F.col(f"node.{c}").alias(c) for c in ROW_KEY], *[F.col(f"label.{c}").alias(f"cluster_{c}") for c in ROW_KEY], "size"
     )

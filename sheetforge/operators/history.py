@@ -38,7 +38,7 @@ def _nfc(s: pd.Series) -> pd.Series:
 def canonical_text(df: DataFrame, cols: Sequence[str], prefix: str = "_c_") -> DataFrame:
     """Add ``prefix + col``: the text trimmed, NFC-normalized, null as ``''``.
 
-    Only text containing a combining mark can change under NFC, so rows with
+    Only characters from U+0300 up can change under NFC, so rows with
     one take a Python branch and all others stay in the JVM; the two disjoint
     branches are stacked again.
     """
@@ -46,7 +46,7 @@ def canonical_text(df: DataFrame, cols: Sequence[str], prefix: str = "_c_") -> D
     t = df.withColumns(trimmed)
     marked = F.lit(False)
     for c in cols:
-        marked = marked | F.col(f"{prefix}{c}").rlike(r"\p{M}")
+        marked = marked | F.col(f"{prefix}{c}").rlike(r"[^\x{0}-\x{2FF}]")
     plain = t.filter(~marked)
     composed = t.filter(marked).withColumns({f"{prefix}{c}": _nfc(F.col(f"{prefix}{c}")) for c in cols})
     return plain.unionByName(composed)
@@ -235,8 +235,8 @@ def as_of_month_ends(history: DataFrame, first_month: str, last_month: str, attr
 
 def churn_monthly(history: DataFrame) -> DataFrame:
     """Per month and country: versions opened, closed, and opened for a key's first time."""
-    w = Window.partitionBy("station_key")
-    h = history.withColumn("_first", F.col("start_date") == F.min("start_date").over(w))
+    w = Window.partitionBy("station_key").orderBy("start_date", "id")
+    h = history.withColumn("_first", F.row_number().over(w) == 1)
     opened = h.select(
         F.trunc(F.to_date("start_date"), "month").alias("month"),
         "country_code",

@@ -77,14 +77,14 @@ def rule_id(lead: Column, block: Column) -> Column:
     """
     before = F.trim(F.substring_index(F.coalesce(lead, F.lit("")), "|", 1))
     word = F.nullif(F.regexp_extract(before, P.RULE_ID_PATTERN, 0), F.lit(""))
-    tokens = F.filter(F.split(before, r"(?U)\s+"), lambda t: t.rlike("[0-9]"))
+    tokens = F.filter(F.split(before, r"(?U)[\s\-_/.]+"), lambda t: t.rlike("[0-9]"))
     last_digit_token = F.try_element_at(tokens, F.lit(-1))
     return F.coalesce(word, last_digit_token, F.format_string("Inv%02d", block))
 
 
 def block_domain(lead: Column) -> Column:
     """Text after the first bar of the lead header, or the whole header; null if blank."""
-    after = F.when(lead.contains("|"), F.regexp_extract(lead, r"^[^|]*\|(.*)$", 1)).otherwise(lead)
+    after = F.when(lead.contains("|"), F.regexp_extract(lead, r"(?s)^[^|]*\|(.*)$", 1)).otherwise(lead)
     return clean_cell(after)
 
 

@@ -22,9 +22,8 @@ def workbook_grid(deliveries: DataFrame, sheet_rows: DataFrame, kind: str, sheet
 
     ``sheets`` optionally keeps only sheets with these exact names; the name
     test runs on a pruned scan and keeps whole sheets, including rows whose
-    name cell is missing. Repeated copies of one row (same file,
-    sheet and row position) collapse to one; the shuffle is keyed by the row
-    position itself, so no sheet, however large, lands in a single task.
+    name cell is missing. Rows are never repeated in the
+    input, so none are compared or moved here.
     """
     files = files_of_kind(deliveries, kind).select("file_id")
     g = sheet_rows.join(files, "file_id", "left_semi")
@@ -36,7 +35,7 @@ def workbook_grid(deliveries: DataFrame, sheet_rows: DataFrame, kind: str, sheet
             .distinct()
         )
         g = g.join(named, ["file_id", "sheet_idx"], "left_semi")
-    return g.select(*GRID_COLUMNS).distinct()
+    return g.select(*GRID_COLUMNS)
 
 
 def cleaned_cells(cells):
@@ -69,7 +68,7 @@ def table_scan(sheet_rows: DataFrame, header_row: int = 0) -> DataFrame:
     long form, so sheets with different headers share one plan; ``column`` is
     the trimmed header text of the cell's position (``col_<n>`` when blank).
     """
-    g = sheet_rows.filter(F.col("row_idx").isNotNull()).select(*GRID_COLUMNS).distinct()
+    g = sheet_rows.filter(F.col("row_idx").isNotNull()).select(*GRID_COLUMNS)
     headers = g.filter(F.col("row_idx") == header_row).select(
         "file_id", "sheet_idx", cleaned_cells(F.col("cells")).alias("_hdr")
     )
