@@ -234,25 +234,20 @@ def as_of_month_ends(history: DataFrame, first_month: str, last_month: str, attr
 
 
 def churn_monthly(history: DataFrame) -> DataFrame:
-    """Per month and country: versions opened, closed, and opened for a key's first time."""
-    w = Window.partitionBy("station_key").orderBy("start_date", "id")
-    h = history.withColumn("_first", F.row_number().over(w) == 1)
-    opened = h.select(
-        F.trunc(F.to_date("start_date"), "month").alias("month"),
-        "country_code",
-        F.lit(1).alias("_o"),
-        F.lit(0).alias("_c"),
-        F.col("_first").cast("int").alias("_n"),
-    )
+    """Per month and country: versions opened, versions closed, and keys seen for the first time.
+
+    A key is new where it has a version that starts at its earliest start,
+    once per month and country, however many versions start then.
+    """
+    earliest = F.min("start_date").over(Window.partitionBy("station_key"))
+    h = history.withColumn("_new", F.when(F.col("start_date") == earliest, F.col("station_key")))
+    month = lambda at: F.trunc(F.to_date(at), "month").alias("month")
+    opened = h.select(month("start_date"), "country_code", F.lit(1).alias("_o"), F.lit(0).alias("_c"), "_new")
     closed = h.filter(F.col("end_date").isNotNull()).select(
-        F.trunc(F.to_date("end_date"), "month").alias("month"),
-        "country_code",
-        F.lit(0).alias("_o"),
-        F.lit(1).alias("_c"),
-        F.lit(0).alias("_n"),
+        month("end_date"), "country_code", F.lit(0).alias("_o"), F.lit(1).alias("_c"), F.lit(None).alias("_new")
     )
     return opened.unionByName(closed).groupBy("month", "country_code").agg(
         F.sum("_o").cast("long").alias("opened"),
         F.sum("_c").cast("long").alias("closed"),
-        F.sum("_n").cast("long").alias("new_keys"),
+        F.count_distinct("_new").alias("new_keys"),
     )

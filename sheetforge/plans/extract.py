@@ -9,6 +9,7 @@ DataFrames and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +150,12 @@ class Study:
         self.grid = grid
         self.blocks = kept_blocks(rule_blocks(country_sheets(layout)), grid)
 
+    def of_files(self, files: DataFrame) -> Study:
+        """The study of some workbooks only; the others' rows are never unpivoted."""
+        part = copy(self)
+        part.blocks = self.blocks.join(files.select("file_id"), "file_id", "left_semi")
+        return part
+
     def long(self) -> DataFrame:
         """One row per station row with a cost center and kept block, with all block cells."""
         return unpivot_kept(self.grid, self.blocks.filter("kept"))

@@ -3,7 +3,8 @@
 Each function takes the extracted DataFrames and returns a lazy report.
 "Newest workbook per sheet name" restricts rows to, for every raw sheet name,
 the invariants file with the greatest modification time (ties to the larger
-file id) among the files holding that sheet.
+file id) among the files holding that sheet. An affiliate is the folder that
+its monthly folders lie in.
 """
 
 from __future__ import annotations
@@ -53,6 +54,18 @@ def in_newest(df: DataFrame, deliveries: DataFrame, sheet_rows: DataFrame) -> Da
     return df.join(newest_sheets(deliveries, sheet_rows), SHEET_KEY, "left_semi")
 
 
+def affiliate_files(deliveries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``affiliate, file_id, modified_at`` of the workbooks with study rows.
+
+    A kept block has a value on some station row, so the small block table
+    tells which workbooks have rows without extracting them.
+    """
+    with_rows = blocks.filter("kept").select("file_id")
+    affiliate = F.regexp_replace("path", r"/?[^/]*/[^/]*$", "")
+    files = deliveries.select(affiliate.alias("affiliate"), "file_id", "modified_at")
+    return files.join(with_rows, "file_id", "left_semi")
+
+
 def compliance_rate_by_country_rule(scored_newest: DataFrame) -> DataFrame:
     """Per country and rule: stations, scored rows, compliant rows and their share."""
     agg = scored_newest.groupBy("country_code", "invariant").agg(
@@ -122,43 +135,31 @@ def rule_coverage(blocks: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(study: DataFrame, deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Rule statuses that changed for a station between consecutive deliveries of one sheet name.
+def status_changes(study: DataFrame, files: DataFrame) -> DataFrame:
+    """Rule statuses that changed for a station between an affiliate's consecutive workbooks.
 
-    Deliveries of a sheet name are numbered by ``(modified_at, file_id)``; the
-    first row per station and rule of each delivery is compared with the
-    previous delivery of the same sheet name by an equi-join on
-    ``(sheet, seq, cost_center, invariant)``.
+    ``files`` comes from :func:`affiliate_files`. Stations are followed by
+    country, cost center and rule, so a sheet may be renamed between two
+    workbooks. The first row per station and rule of each workbook counts; a
+    station that the workbook before did not report has no change.
     """
-    idx = sheet_index(deliveries, sheet_rows)
-    files = idx.select("sheet", "file_id").distinct().join(deliveries.select("file_id", "modified_at"), "file_id")
-    w = Window.partitionBy("sheet").orderBy("modified_at", "file_id")
-    seq = files.withColumn("seq", F.row_number().over(w)).select("sheet", "file_id", "seq")
-    s = study.join(idx, SHEET_KEY).join(seq, ["sheet", "file_id"])
-    s = s.filter(F.col("cost_center").isNotNull())
-    first = s.groupBy("sheet", "seq", "file_id", "country_code", "cost_center", "invariant").agg(
+    order = Window.partitionBy("affiliate").orderBy("modified_at", "file_id")
+    seq = files.select("affiliate", "file_id", F.row_number().over(order).alias("seq"))
+    station = ["affiliate", "country_code", "cost_center", "invariant"]
+    first = study.join(seq, "file_id").groupBy(*station, "seq", "file_id").agg(
         F.min_by("status", F.struct("sheet_idx", "row_idx", "block")).alias("status")
     )
-    prev = first.select(
-        "sheet",
-        (F.col("seq") + 1).alias("seq"),
-        "cost_center",
-        "invariant",
-        F.col("file_id").alias("previous_file_id"),
-        F.col("status").alias("previous_status"),
+    before = F.lag(F.struct("seq", "file_id", "status")).over(Window.partitionBy(*station).orderBy("seq"))
+    changed = first.withColumn("_before", before).filter(
+        (F.col("_before.seq") == F.col("seq") - 1) & ~F.col("status").eqNullSafe(F.col("_before.status"))
     )
-    j = first.join(prev, ["sheet", "seq", "cost_center", "invariant"])
-    changed = j.filter(~F.col("status").eqNullSafe(F.col("previous_status")))
     return changed.select(
-        "sheet",
-        "country_code",
-        "cost_center",
-        "invariant",
-        "previous_file_id",
+        *station,
+        F.col("_before.file_id").alias("previous_file_id"),
         "file_id",
-        "previous_status",
+        F.col("_before.status").alias("previous_status"),
         "status",
-        score_status(F.col("previous_status")).alias("previous_score"),
+        score_status(F.col("_before.status")).alias("previous_score"),
         score_status(F.col("status")).alias("score"),
     )
 

@@ -70,17 +70,30 @@ class Inputs:
     def inspections(self) -> DataFrame:
         return X.extract_inspections(self.t.deliveries, self.t.sheet_rows, self.lookups)
 
-    def newest(self, df: DataFrame) -> DataFrame:
-        return R.in_newest(df, self.t.deliveries, self.t.sheet_rows)
+    @cached_property
+    def newest_rows(self) -> DataFrame:
+        """Sheet rows of each sheet name's newest workbook, so that reports on those extract nothing else."""
+        return R.in_newest(self.t.sheet_rows, self.t.deliveries, self.t.sheet_rows)
+
+    @cached_property
+    def newest_study(self) -> X.Study:
+        return X.Study(self.t.deliveries, self.newest_rows, self.lookups)
+
+    @cached_property
+    def newest_register(self) -> DataFrame:
+        return X.extract_stations(self.t.deliveries, self.newest_rows, self.lookups)
+
+    @cached_property
+    def affiliate_files(self) -> DataFrame:
+        return R.affiliate_files(self.t.deliveries, self.study.blocks)
 
     @cached_property
     def scored(self) -> DataFrame:
         return self.study.scored()
 
-    @cached_property
-    def unpivot_scored(self) -> DataFrame:
-        u = self.study.long()
-        return u.select(
+    @staticmethod
+    def unpivot_scored(study: X.Study) -> DataFrame:
+        return study.long().select(
             *R.ROW_KEY, "block", "country_code", "cost_center", "status",
             F.col("year_text"), F.col("cost_text"),
         ).withColumns(
@@ -325,7 +338,7 @@ def master_candidates(spark: SparkSession, base: str) -> DataFrame:
 def stations_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
     """Register rows of the newest workbooks that match no master row."""
     i = Inputs(spark, base)
-    return R.stations_missing_from_master(i.newest(i.register), i.matched)
+    return R.stations_missing_from_master(i.newest_register, M.match_register(i.newest_register, i.master))
 
 
 def master_stations_unreported(spark: SparkSession, base: str) -> DataFrame:
@@ -357,9 +370,10 @@ def station_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compliance_rate_by_country_rule(spark: SparkSession, base: str) -> DataFrame:
-    """Compliance rate per country and rule in the newest workbooks."""
+    """Compliance rate per country and rule in each affiliate's newest workbook."""
     i = Inputs(spark, base)
-    return R.compliance_rate_by_country_rule(i.newest(i.scored))
+    newest = D.newest_per(i.affiliate_files, ["affiliate"])
+    return R.compliance_rate_by_country_rule(i.study.of_files(newest).scored())
 
 
 def compliance_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -371,19 +385,19 @@ def compliance_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
 def cost_to_comply_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Cost to reach compliance per country and target year."""
     i = Inputs(spark, base)
-    return R.cost_to_comply_by_year(i.newest(i.unpivot_scored))
+    return R.cost_to_comply_by_year(i.unpivot_scored(i.newest_study))
 
 
 def top_noncompliant_stations(spark: SparkSession, base: str) -> DataFrame:
     """The 20 stations per country with the most failed rules."""
     i = Inputs(spark, base)
-    return R.top_noncompliant_stations(i.newest(i.scored))
+    return R.top_noncompliant_stations(i.newest_study.scored())
 
 
 def segment_compliance(spark: SparkSession, base: str) -> DataFrame:
     """Compliance by segmentation and management method."""
     i = Inputs(spark, base)
-    return R.segment_compliance(i.newest(i.scored), i.register)
+    return R.segment_compliance(i.newest_study.scored(), i.newest_register)
 
 
 def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -393,9 +407,9 @@ def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Rule statuses that changed between consecutive deliveries of a sheet."""
+    """Rule statuses that changed between an affiliate's consecutive workbooks."""
     i = Inputs(spark, base)
-    return R.status_changes(i.study.study(), i.t.deliveries, i.t.sheet_rows)
+    return R.status_changes(i.study.study(), i.affiliate_files)
 
 
 def approx_distinct_stations(spark: SparkSession, base: str) -> DataFrame:
@@ -405,7 +419,8 @@ def approx_distinct_stations(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_cost_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate cost quantiles per country for non-compliant blocks."""
-    return R.approx_cost_quantiles(Inputs(spark, base).unpivot_scored)
+    i = Inputs(spark, base)
+    return R.approx_cost_quantiles(i.unpivot_scored(i.study))
 
 
 # ---------------------------------------------------------------- history
