@@ -28,11 +28,6 @@ def is_no(c: Column) -> Column:
     return answer_token(c).isin(*NO_TOKENS)
 
 
-def decode_answer(c: Column, yes, no) -> Column:
-    """Map a yes/no answer to ``yes``/``no`` values; anything else is null."""
-    return F.when(is_yes(c), F.lit(yes)).when(is_no(c), F.lit(no))
-
-
 def score_status(status: Column) -> Column:
     """100 for compliant labels, 0 for non-compliant ones, else null."""
     t = F.lower(unicode_trim(status))

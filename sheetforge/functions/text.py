@@ -63,10 +63,6 @@ def clean_cell(c: Column) -> Column:
     return F.when(t != "", t)
 
 
-def blank_to_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
-
 def fold_country(c: Column) -> Column:
     """Form used to resolve country names.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetforge.functions.text import fold_country, fold_label
+from sheetforge.operators.joins import sized_broadcast
 
 # Tier of each country_names column; aliases come after all of them.
 _NAME_TIERS = ("name", "official_name", "common_name", "alpha_2", "alpha_3")
@@ -69,6 +70,21 @@ def folded_aliases(country_aliases: DataFrame) -> DataFrame:
     ).filter(F.col("_alias") != "")
 
 
+def whole_word_alias(texts: DataFrame, text_col: str, country_aliases: DataFrame, out: str = "country_code") -> DataFrame:
+    """Set ``out``: code of the longest alias that stands as whole words in the text, else ``''``.
+
+    Both are folded like country names; ties go to the lowest priority. Unlike
+    :func:`alias_contained`, ``niger`` is not found in ``nigeria``.
+    """
+    aliases = sized_broadcast(country_aliases.select(fold_country(F.col("alias")).alias("_alias"), "code", "priority").filter("_alias <> ''"))
+    distinct = texts.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
+    whole = F.concat(F.lit(r"(?U)(?<!\w)\Q"), F.col("_alias"), F.lit(r"\E(?!\w)"))
+    hits = distinct.withColumn("_ftext", fold_country(F.col("_text"))).join(aliases, F.regexp_like(F.col("_ftext"), whole))
+    best = hits.groupBy("_text").agg(F.min_by("code", F.struct(-F.length("_alias"), "priority", "code")).alias("_code"))
+    joined = texts.join(best, F.col(text_col) == F.col("_text"), "left")
+    return joined.withColumn(out, F.coalesce("_code", F.lit(""))).drop("_text", "_code")
+
+
 def alias_contained(texts: DataFrame, text_col: str, aliases: DataFrame, out: str = "country_code") -> DataFrame:
     """Add ``out``: code of the lowest-priority alias contained in the folded text, else ``''``.
 

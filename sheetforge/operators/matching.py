@@ -14,6 +14,8 @@ and are settled by an equi-join before any pair is scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from sheetforge.functions.codes import digits_code, norm_country
 from sheetforge.functions.similarity import can_reach, similarity
 from sheetforge.functions.text import normalize_match_text, token_sort
 from sheetforge.operators.joins import sized_broadcast
-from sheetforge.operators.near_duplicates import cross_similar_pairs
 from sheetforge.session import materialize
 
 REGISTER_KEY = ["file_id", "sheet_idx", "row_idx"]
@@ -71,17 +72,18 @@ def match_by_code(keyed: DataFrame, master: DataFrame) -> DataFrame:
     return rows.join(idx, ["_ck", "norm_code"], "left").drop("_ck")
 
 
-def name_candidates(master: DataFrame) -> DataFrame:
+def name_candidates(master: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Distinct token-sort forms of the master names, each with its first row.
 
-    ``_ts, _len, master_row_idx``; names that normalize to nothing are left out.
+    ``_ts, _len, master_row_idx``, and one form per value of the columns
+    ``within``; names that normalize to nothing are left out.
     """
-    m = master.select(token_sort(normalize_match_text(F.col("station_name"))).alias("_ts"), "row_idx")
+    m = master.select(*within, token_sort(normalize_match_text(F.col("station_name"))).alias("_ts"), "row_idx")
     m = m.filter(F.col("_ts") != "")
-    return m.groupBy("_ts").agg(F.min("row_idx").alias("master_row_idx")).withColumn("_len", F.length("_ts"))
+    return m.groupBy(*within, "_ts").agg(F.min("row_idx").alias("master_row_idx")).withColumn("_len", F.length("_ts"))
 
 
-def _band_scan(rest: DataFrame, cands: DataFrame, threshold: float, salts: int) -> DataFrame:
+def _band_scan(rest: DataFrame, cands: DataFrame, threshold: float, salts: int, within: Sequence[str]) -> DataFrame:
     """Score ``rest._ts`` against every candidate whose length can reach ``threshold``.
 
     The query side is expanded over the candidate lengths it can pair with
@@ -89,94 +91,93 @@ def _band_scan(rest: DataFrame, cands: DataFrame, threshold: float, salts: int)
     common length over ``salts`` tasks.
     """
     rest = rest.withColumn("_qlen", F.length("_ts"))
-    lengths = sized_broadcast(cands.select(F.col("_len").alias("_clen")).distinct())
-    q_len = rest.join(lengths, can_reach(F.col("_qlen"), F.col("_clen"), threshold))
+    lengths = sized_broadcast(cands.select(*[F.col(k).alias(f"_of_{k}") for k in within], F.col("_len").alias("_clen")).distinct())
+    fits = can_reach(F.col("_qlen"), F.col("_clen"), threshold)
+    for k in within:
+        fits = fits & (F.col(k) == F.col(f"_of_{k}"))
+    q_len = rest.join(lengths, fits)
     q_len = q_len.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     c = cands.select(
+        *within,
         F.col("_ts").alias("_cts"),
         F.col("_len").alias("_clen"),
         "master_row_idx",
         F.pmod(F.xxhash64("_ts"), F.lit(salts)).cast("int").alias("_salt"),
     )
-    pairs = q_len.join(c, ["_clen", "_salt"]).select("_ts", "_cts", "master_row_idx")
+    pairs = q_len.join(c, [*within, "_clen", "_salt"]).select(*within, "_ts", "_cts", "master_row_idx")
     return pairs.withColumn("score", similarity(F.col("_ts"), F.col("_cts"))).filter(
         F.col("score") >= F.lit(float(threshold))
     )
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    """Best candidate per query: highest score, ties to the smaller master row."""
-    best = scored.groupBy("_ts").agg(
-        F.max_by(F.struct("master_row_idx", "score"), F.struct("score", -F.col("master_row_idx"))).alias("_b")
-    )
-    return best.select("_ts", "_b.master_row_idx", "_b.score")
-
-
 def best_name_match(
     names: DataFrame,
     master: DataFrame,
     threshold: float = P.MATCH_THRESHOLD,
     salts: int = 16,
-    high: float | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``_ts, master_row_idx, score`` for each distinct token-sort form in ``names._ts``.
 
-    Exact in up to three steps, each settling the queries it can:
-
-    1. identical forms score 100, the maximum, and are found by an equi-join;
-    2. with ``high`` set, every candidate scoring at least ``high`` is found
-       by the partition filter of :func:`cross_similar_pairs` (an equi-join on
-       segments); a query with such a candidate has its best among them, since
-       every candidate it missed scores below ``high``. The filter pays off
-       for short names; its substring windows grow quickly with name length,
-       so it is off by default;
-    3. only the queries left are scored against every candidate whose length
-       can reach ``threshold``.
-
-    The best candidate per query is kept by a partial ``max_by`` aggregation,
-    so no query's pairs are gathered in one place. Forms with no candidate at
-    or above the threshold are absent.
+    Identical forms score 100, the maximum, and are found by an equi-join. The
+    other names are scored against every candidate whose length can reach the
+    threshold. With ``within``, only rows that agree in
+    these columns are compared.
+
+    The best candidate per query (highest score, ties to the smaller master
+    row) is kept by a partial ``max_by`` aggregation, so no query's pairs are
+    gathered in one place. Forms with no candidate at or above the threshold
+    are absent.
     """
-    cands = materialize(name_candidates(master))
-    q = materialize(names.select("_ts").filter(F.col("_ts").isNotNull() & (F.col("_ts") != "")).distinct())
-    exact = q.join(cands.select("_ts", "master_row_idx"), "_ts").withColumn("score", F.lit(100.0))
-    rest = q.join(cands.select("_ts"), "_ts", "left_anti")
-    parts = [exact.select("_ts", "master_row_idx", "score")]
-    if high is not None and high > threshold and high > 50:
-        near = cross_similar_pairs(rest, cands, "_ts", high)
-        near = near.join(cands.select(F.col("_ts").alias("_c"), "master_row_idx"), "_c")
-        near_best = _best(near.select(F.col("_q").alias("_ts"), "master_row_idx", "score"))
-        parts.append(near_best)
-        rest = rest.join(near_best.select("_ts"), "_ts", "left_anti")
-    parts.append(_best(_band_scan(rest, cands, threshold, salts)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    key = [*within, "_ts"]
+    cands = materialize(name_candidates(master, within))
+    q = materialize(names.select(*key).filter(F.col("_ts").isNotNull() & (F.col("_ts") != "")).distinct())
+    exact = q.join(cands.select(*key, "master_row_idx"), key).withColumn("score", F.lit(100.0))
+    rest = q.join(cands.select(*key), key, "left_anti")
+    best = _band_scan(rest, cands, threshold, salts, within).groupBy(*key).agg(
+        F.max_by(F.struct("master_row_idx", "score"), F.struct("score", -F.col("master_row_idx"))).alias("_b")
+    )
+    return exact.unionByName(best.select(*key, "_b.master_row_idx", "_b.score"))
 
 
 def match_by_name(
-    keyed: DataFrame, master: DataFrame, threshold: float = P.MATCH_THRESHOLD, salts: int = 16
+    keyed: DataFrame, master: DataFrame, threshold: float = P.MATCH_THRESHOLD, salts: int = 16, within: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of ``keyed`` with an empty ``norm_code``, plus ``master_row_idx`` and ``score``."""
-    rows = keyed.filter(F.col("norm_code") == "").withColumn("_ts", token_sort(F.col("norm_name")))
-    best = best_name_match(rows, master, threshold, salts)
-    return rows.join(best, "_ts", "left").drop("_ts")
+    return _named(keyed.filter(F.col("norm_code") == ""), master, threshold, salts, within)
+
+
+def _named(rows: DataFrame, master: DataFrame, threshold: float, salts: int, within: Sequence[str]) -> DataFrame:
+    rows = rows.withColumn("_ts", token_sort(F.col("norm_name")))
+    best = best_name_match(rows, master, threshold, salts, within)
+    return rows.join(best, [*within, "_ts"], "left").drop("_ts")
 
 
 def match_register(
-    register: DataFrame, master: DataFrame, threshold: float = P.MATCH_THRESHOLD, salts: int = 16
+    register: DataFrame,
+    master: DataFrame,
+    threshold: float = P.MATCH_THRESHOLD,
+    salts: int = 16,
+    within: Sequence[str] = (),
+    name_fallback: bool = False,
 ) -> DataFrame:
     """Every register row with its match: ``method`` (code, fuzzy), ``master_row_idx``, ``score``.
 
-    The two branches are disjoint filters of one keyed register and are
-    stacked again, so no row is added or lost.
+    Rows with a usable code are matched by code and the others by name; with
+    ``name_fallback`` so are rows whose code the master lacks. ``within`` names
+    columns, such as the country, in which a match by name must agree. The
+    branches are disjoint filters of one keyed register and are stacked again,
+    so no row is added or lost.
     """
     keyed = materialize(with_match_keys(register))
-    by_code = match_by_code(keyed, master).withColumn("method", F.lit("code")).withColumn(
-        "score", F.lit(None).cast("double")
-    )
-    by_name = match_by_name(keyed, master, threshold, salts).withColumn("method", F.lit("fuzzy"))
+    by_code = match_by_code(keyed, master)
+    nameless = keyed.filter(F.col("norm_code") == "")
+    if name_fallback:
+        missed = by_code.filter(F.col("master_row_idx").isNull())
+        nameless = nameless.unionByName(missed.drop("master_row_idx"))
+        by_code = by_code.filter(F.col("master_row_idx").isNotNull())
+    by_code = by_code.withColumn("method", F.lit("code")).withColumn("score", F.lit(None).cast("double"))
+    by_name = _named(nameless, master, threshold, salts, within).withColumn("method", F.lit("fuzzy"))
     return by_code.unionByName(by_name)
 
 
@@ -184,12 +185,13 @@ def _differs(a, b):
     return ~a.eqNullSafe(b)
 
 
-def repair(matched: DataFrame, master: DataFrame) -> DataFrame:
+def repair(matched: DataFrame, master: DataFrame, names: bool = True) -> DataFrame:
     """Apply master values to matched rows; unmatched rows pass through.
 
     On a match the name is replaced when its normalized form differs, and the
     code and country when they differ as raw text. A blank master value
-    replaces a filled one (it is written as null). Adds ``action``:
+    replaces a filled one (it is written as null). Tables without station names
+    set ``names`` to False, which leaves that column as it is. Adds ``action``:
     ``update``, ``match_no_change`` or ``no_match``, and the original values.
     """
     m = sized_broadcast(
@@ -203,7 +205,7 @@ def repair(matched: DataFrame, master: DataFrame) -> DataFrame:
     j = matched.join(m, "master_row_idx", "left")
     hit = F.col("master_row_idx").isNotNull()
     name_changes = hit & (normalize_match_text(F.col("station_name")) != normalize_match_text(F.col("_m_name")))
-    name_changes = name_changes | (hit & F.col("station_name").isNull())
+    name_changes = F.lit(names) & (name_changes | (hit & F.col("station_name").isNull()))
     code_changes = hit & _differs(F.col("cost_center"), F.col("_m_code"))
     country_changes = hit & _differs(F.col("country_code"), F.col("_m_country"))
     out = j.withColumns(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetforge import presets as P
-from sheetforge.operators import matching as M
 from sheetforge.sources.deliveries import EXTRACTION, files_of_kind
 
 
@@ -108,9 +107,3 @@ def enrichment_stats(enriched: DataFrame, answers: DataFrame, deliveries: DataFr
         F.count_if(row & F.col("d_02").isNotNull()).alias("scored_d02"),
         F.count_if(row & F.col("ep11").isNotNull()).alias("scored_ep11"),
     )
-
-
-def harmonize(register: DataFrame, master: DataFrame, threshold: float = P.MATCH_THRESHOLD) -> DataFrame:
-    """Repaired register rows with their match method, master row, score and action."""
-    matched = M.match_register(register, master, threshold)
-    return M.repair(matched, master)

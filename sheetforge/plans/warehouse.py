@@ -49,6 +49,20 @@ def load_station_history(
     return H.apply_deliveries(station_history, station_batch(deliveries, station_updates))
 
 
+def load_compliance_history(study: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(type-2 history of each station's status per rule, per-file opened and closed counts).
+
+    Every invariants workbook is applied at its modification time to an empty
+    history. Of the rows of one station and rule in a workbook the first counts.
+    """
+    key = F.struct("country_code", "cost_center", "invariant").alias("_key")
+    first = study.groupBy("file_id", key).agg(F.min_by("status", F.struct("sheet_idx", "row_idx", "block")).alias("status"))
+    files = deliveries.select("file_id", F.col("modified_at").alias("t"))
+    batch = first.join(files, "file_id").withColumn("line", F.lit(None).cast("long"))
+    history, counts = H.apply_deliveries(H.init_history(batch, ["status"], key="_key"), batch, ["status"], key="_key")
+    return history.select("_key.*", "status", "is_current", "start_date", "end_date"), counts
+
+
 def load_stats(deliveries: DataFrame, station_updates: DataFrame, station_history: DataFrame) -> DataFrame:
     """Per stations delivery: rows read, dropped for a null key, repeated keys, versions opened and closed.
 

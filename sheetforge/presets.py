@@ -95,6 +95,8 @@ ENRICHED_RULE = "EP11"
 # Fuzzy name matching.
 MATCH_THRESHOLD = 50
 DUPLICATE_NAME_THRESHOLD = 90
+# Name matches under this score are listed for review.
+REVIEW_BELOW = 80
 
 # Station attributes historized by the warehouse load.
 HISTORY_ATTRIBUTES = (

@@ -20,8 +20,10 @@ from sheetforge.functions.codes import alnum_code, digits_code, norm_country, pa
 from sheetforge.functions.text import normalize_match_text
 from sheetforge.operators import history as H
 from sheetforge.operators import matching as M
+from sheetforge.operators.lookups import whole_word_alias
 from sheetforge.plans import enrich as EN
 from sheetforge.plans import extract as X
+from sheetforge.plans import identities as ID
 from sheetforge.plans import reports as R
 from sheetforge.plans import warehouse as W
 from sheetforge.sources import deliveries as D
@@ -335,6 +337,29 @@ def master_candidates(spark: SparkSession, base: str) -> DataFrame:
     return M.master_candidates(Inputs(spark, base).master)
 
 
+def station_match_review(spark: SparkSession, base: str) -> DataFrame:
+    """Name matches just above the threshold, to be checked before the repair is loaded."""
+    i = Inputs(spark, base)
+    return ID.station_match_review(M.match_by_name(M.with_match_keys(i.register), i.master), i.master)
+
+
+def complete_master_list(spark: SparkSession, base: str) -> DataFrame:
+    """The newest master list with the stations that only the affiliates report."""
+    i = Inputs(spark, base)
+    return ID.complete_master_list(i.master, i.matched, i.t.deliveries)
+
+
+def compliance_datasource(spark: SparkSession, base: str) -> DataFrame:
+    """Status, score, year and cost per station and rule in each affiliate's newest workbook."""
+    i = Inputs(spark, base)
+    newest = materialize(D.newest_per(i.affiliate_files, ["affiliate"]))
+    master = materialize(whole_word_alias(i.master, "affiliate", i.t.country_aliases))
+    register = i.register.join(newest, "file_id", "left_semi")
+    matched = M.match_register(register, master, within=["country_code"], name_fallback=True)
+    answers = EN.answers_used(i.answers, i.t.deliveries)
+    return ID.compliance_datasource(i.study.of_files(newest).long(), matched, master, answers, i.t.country_names)
+
+
 def stations_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
     """Register rows of the newest workbooks that match no master row."""
     i = Inputs(spark, base)
@@ -431,6 +456,12 @@ def load_station_history(spark: SparkSession, base: str) -> DataFrame:
     return Inputs(spark, base).history[0]
 
 
+def load_compliance_history(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history of each station's status per rule over all invariants workbooks."""
+    i = Inputs(spark, base)
+    return W.load_compliance_history(i.study.study(), i.t.deliveries)[0]
+
+
 def load_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery rows read, dropped, repeated, opened and closed, with totals."""
     t = Tables(spark, base)
