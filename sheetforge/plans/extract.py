@@ -74,6 +74,17 @@ def country_sheets(layout: DataFrame) -> DataFrame:
     )
 
 
+def require_country_sheets(deliveries: DataFrame, sheet_rows: DataFrame, lookups: Lookups, with_rows: bool = True) -> None:
+    """Raise an error if no invariants sheet names a country, so that no run replaces a table by an empty one.
+
+    With ``with_rows`` the sheet must also have rows. Stops at the first sheet found.
+    """
+    s = sheet_rows.filter(F.col("row_idx").isNotNull() & F.col("error").isNull()) if with_rows else sheet_rows
+    s = s.join(files_of_kind(deliveries, INVARIANTS).select("file_id"), "file_id", "left_semi").select("sheet")
+    if resolve_country(s, "sheet", lookups.spellings).filter(F.col("country_code").isNotNull()).isEmpty():
+        raise ValueError("no sheet of the invariants workbooks can be used: none names a country" + (" and has rows" if with_rows else ""))
+
+
 def extract_stations(
     deliveries: DataFrame,
     sheet_rows: DataFrame,

@@ -3,7 +3,8 @@
 Every function here takes a SparkSession and the folder holding the delivery
 tables as Parquet (``deliveries``, ``sheet_rows``, ``station_updates``,
 ``station_history``, ``country_names``, ``country_aliases``, ``load_routes``)
-and returns a lazy DataFrame; nothing is collected. They are thin
+and returns a DataFrame. Some start small jobs while they are built: size
+checks before a broadcast, and inputs stored once for several uses. They are thin
 compositions of the operators and plans of this package, so a data team can
 read each job top to bottom.
 """
@@ -124,13 +125,16 @@ def extract_stations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_study(spark: SparkSession, base: str) -> DataFrame:
-    """Long compliance table: one row per station and kept rule block."""
-    return Inputs(spark, base).study.study()
+    """Long compliance table: one row per station and kept rule block. An error if no sheet is usable."""
+    i = Inputs(spark, base)
+    X.require_country_sheets(i.t.deliveries, i.t.sheet_rows, i.lookups)
+    return i.study.study()
 
 
 def extract_countries(spark: SparkSession, base: str) -> DataFrame:
-    """Sheet names of the invariants workbooks that resolve to a country."""
+    """Sheet names of the invariants workbooks that resolve to a country. An error if none does."""
     i = Inputs(spark, base)
+    X.require_country_sheets(i.t.deliveries, i.t.sheet_rows, i.lookups, with_rows=False)
     return X.extract_countries(i.t.deliveries, i.t.sheet_rows, i.lookups)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from sheetforge import jobs, runs
 from sheetforge.operators.lookups import whole_word_alias
+from sheetforge.plans import extract as X
 
 N = None
 JAN, FEB = dt.datetime(2025, 1, 10), dt.datetime(2025, 2, 10)
@@ -128,3 +129,20 @@ def test_longest_whole_alias_wins(spark):
     texts = spark.createDataFrame([("Nigeria Ltd",), ("Equatorial-Guinea (Energy)",), ("(Niger)",), ("Nigerian",), (N,)], "affiliate string")
     got = {r.affiliate: r.country_code for r in whole_word_alias(texts, "affiliate", aliases).collect()}
     assert got == {"Nigeria Ltd": "NG", "Equatorial-Guinea (Energy)": "GQ", "(Niger)": "NE", "Nigerian": "", N: ""}
+
+
+def test_stage_tables_hold_countries_and_the_dated_enriched_study(spark, folder, tmpdir_run):
+    assert jobs.write_stage_tables(spark, folder, tmpdir_run).count() == 5
+    assert {tuple(r) for r in spark.read.parquet(f"{tmpdir_run}/countries/v=0").collect()} == {("Namibie", "NA"), ("Namibia", "NA")}
+    enriched = spark.read.parquet(f"{tmpdir_run}/study_enriched")
+    assert {r.batch_date for r in enriched.select("batch_date").distinct().collect()} == {JAN.date(), FEB.date()}
+
+
+def test_no_usable_sheet_is_an_error(spark, folder):
+    i = runs.Inputs(spark, folder)
+    other = i.t.sheet_rows.filter("file_id = 4 or row_idx is null")
+    X.require_country_sheets(i.t.deliveries, other, i.lookups, with_rows=False)
+    with pytest.raises(ValueError, match="has rows"):
+        X.require_country_sheets(i.t.deliveries, other, i.lookups)
+    with pytest.raises(ValueError, match="names a country"):
+        X.require_country_sheets(i.t.deliveries, other.filter("file_id = 4"), i.lookups, with_rows=False)
