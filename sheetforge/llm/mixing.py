@@ -90,7 +90,10 @@ def mix_plan(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed
 
 
 def mix(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed: int = 0) -> DataFrame:
-    """``docs`` with each row repeated as the mix takes it, and ``copy`` numbering its copies from 1."""
+    """``docs`` with each row repeated as the mix takes it, and ``copy`` numbering its copies from 1.
+
+    A column of ``docs`` that is itself named ``copy`` gives way to the new one.
+    """
     plan = mix_plan(docs, weights, max_repeats, seed)
     rates = plan.select("source", "source_size", "target").distinct()
     rates = rates.select(
@@ -98,6 +101,7 @@ def mix(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed: int
         F.when(F.col("source_size") > 0, F.least(F.lit(float(max_repeats)), F.try_divide("target", "source_size")))
         .otherwise(0.0).alias("_rate"),
     )
-    taken = docs.join(rates, F.col("source").eqNullSafe(F.col("_s"))).withColumn("_n", copies("doc_id", F.col("_rate"), seed))
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    taken = rows.join(rates, F.col("source").eqNullSafe(F.col("_s"))).withColumn("_n", copies("doc_id", F.col("_rate"), seed))
     numbered = taken.filter("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return numbered.select(*docs.columns, "copy")
+    return numbered.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"], "copy")

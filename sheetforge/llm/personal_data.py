@@ -91,7 +91,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Kinds come in the order of ``KINDS``. Places count code points, end
     exclusive. Matches of one kind do not overlap; those of different kinds
     may. A null or empty text has no spans. Rows are handled one by one, so
-    repeated rows, null ids and other columns pass through unchanged.
+    repeated rows, null ids and other columns pass through unchanged, but for
+    columns named ``_spans`` or like a pattern (``_email``), which are lost.
+
+    The time for one text grows with the square of its matches, numbers of any
+    kind included: 20,000 numbers in a text take about half a minute.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumns({f"_{p}": _proposed(text, regex) for p, regex in PATTERNS.items()})

@@ -49,5 +49,11 @@ def test_targets_and_copies(spark, medium):
     assert copies == {r.doc_id: r.copies for r in plan if r.copies}
 
 
+def test_columns_with_names_used_inside(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", "x", 5, 9)], "doc_id long, text string, source string, _s string, _n int, copy int")
+    out = mix(docs, [1]).collect()
+    assert [r.asDict() for r in out] == [{"doc_id": 1, "text": "a b", "source": "s", "_s": "x", "_n": 5, "copy": 1}]
+
+
 def test_empty_table(spark):
     assert mix_plan(spark.createDataFrame([], "doc_id long, text string, source string"), [1]).collect() == []
