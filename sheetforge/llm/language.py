@@ -6,14 +6,20 @@ history: other texts from the same host, or with the same address suffix, are
 mostly in one language. How much each of these says is counted over the whole
 corpus by grouped aggregation. A host with few texts leans on its suffix, and
 a suffix on the corpus. Bayes' rule then combines everything.
+
+Bayes' rule only compares the known languages with each other. Whether a text
+is in any of them shows in how well its sequences fit: the labelled texts of a
+language tell what is usual there.
 """
 
 from __future__ import annotations
 
+import html
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +29,12 @@ BUCKETS = 1 << 15
 # Neighbouring sequences overlap, so each counts for a third.
 TEXT_WEIGHT = 1 / 3
 PRIOR_TEXTS = 10.0
+# Sequences judged together, so that a text may change from one known language to another.
+PASSAGE = 128
+# Long texts of one language still differ by topic and style, as if they were samples of 75 sequences.
+STYLE = 1 / 25
+# How badly a text may fit before anything is known about labelled texts, in standard deviations.
+USUAL_MISFIT = 5.0
 
 
 def buckets(text: bytes) -> np.ndarray:
@@ -35,8 +47,43 @@ def buckets(text: bytes) -> np.ndarray:
     return (((x[:-2] * 961 + x[1:-1] * 31 + x[2:]) * 40503) >> 3)[some] % BUCKETS
 
 
-def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and log-likelihoods of sequences, counted over all of ``texts(text, lang)`` with a language."""
+class Model:
+    """How likely sequences are in each language, from their counts (languages x buckets)."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        self.totals = counts.sum(axis=1)
+        logs = np.log((counts + 0.5) / (self.totals + 0.5 * BUCKETS)[:, None])
+        self.logs = logs.T.astype(np.float32)
+        self.mean = (counts * logs).sum(axis=1) / self.totals
+        # Few texts hold few different sequences and would understate the spread.
+        self.spread = np.maximum(np.sqrt((counts * (logs - self.mean[:, None]) ** 2).sum(axis=1) / self.totals), 1.0)
+
+    def judge(self, found: np.ndarray, taught: int | None = None) -> tuple[np.ndarray, float]:
+        """Log-likelihood per language, and how much worse than usual the passages fit the language nearest to each.
+
+        A text that taught language ``taught`` is judged there as if it had not.
+        """
+        own = None if taught is None else np.bincount(found, minlength=BUCKETS)
+        likely, fit = np.zeros(len(self.mean)), 0.0
+        for part in np.array_split(found, len(found) // 65536 + 1):
+            logs = self.logs[part]
+            if own is not None:
+                logs[:, taught] = np.log((self.counts[taught, part] - own[part] + 0.5) / (self.totals[taught] - len(found) + 0.5 * BUCKETS))
+            starts = np.arange(0, len(part), PASSAGE)
+            sums = np.add.reduceat(logs, starts, axis=0, dtype=np.float64)
+            sizes = np.diff(np.append(starts, len(part)))
+            likely += sums.sum(axis=0)
+            fit += ((sums - sizes[:, None] * self.mean) / self.spread).max(axis=1).sum()
+        return likely * TEXT_WEIGHT, float(-fit / len(found) / np.sqrt(1 / (len(found) * TEXT_WEIGHT) + STYLE))
+
+
+def labelled(texts: DataFrame) -> DataFrame:
+    return texts.filter("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("text"))
+
+
+def train(texts: DataFrame) -> tuple[list[str], Model | None]:
+    """Languages and their model, counted over all of ``texts(text, lang)`` with a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -52,30 +99,44 @@ def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(n[at])], ["lang", "bucket", "n"])
 
-    known = texts.filter("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("text"))
-    counts = known.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = labelled(texts).mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts.lang.unique())
-    table = np.full((len(langs), BUCKETS), 0.5)
-    table[[langs.index(x) for x in counts.lang], counts.bucket] += counts.n
-    return langs, np.log(table / table.sum(axis=1, keepdims=True))
+    table = np.zeros((len(langs), BUCKETS))
+    table[[langs.index(x) for x in counts.lang], counts.bucket] = counts.n
+    return langs, Model(table) if langs else None
+
 
+def usual_misfits(texts: DataFrame, langs: list[str], model: Broadcast) -> list[float]:
+    """How badly a text may fit each language: twice as badly as all but a twentieth of its labelled texts."""
 
-def text_evidence(rows: DataFrame, langs: list[str], table: np.ndarray) -> DataFrame:
-    """``rows(id, host, suffix, declared, text)`` with ``text`` replaced by a log-likelihood per language; null without letters."""
-    model = rows.sparkSession.sparkContext.broadcast(table.T.astype(np.float32) * TEXT_WEIGHT)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = {lang: i for i, lang in enumerate(langs)}
+        for b in batches:
+            rows = [(lang, buckets(text.as_py())) for lang, text in zip(b.column(0).to_pylist(), b.column(1))]
+            rows = [(lang, model.value.judge(found, at[lang])[1]) for lang, found in rows if len(found)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())], ["lang", "misfit"])
+
+    seen = labelled(texts).mapInArrow(run, "lang string, misfit double").groupBy("lang")
+    found = {r.lang: (r.n, max(r.most, 0.0)) for r in seen.agg(F.count("*").alias("n"), F.percentile_approx("misfit", 0.95).alias("most")).collect()}
+    return [(n * 2 * most + PRIOR_TEXTS * USUAL_MISFIT) / (n + PRIOR_TEXTS) for n, most in (found[x] for x in langs)]
+
+
+def text_evidence(rows: DataFrame, model: Broadcast) -> DataFrame:
+    """``rows(id, host, suffix, declared, text)`` with ``text`` replaced by a log-likelihood per language and the misfit; null without letters."""
     names = ["id", "host", "suffix", "declared"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
+            likely, misfit = [], []
             for text in b.column(4):
                 found = buckets(text.as_py() or b"")
-                parts = np.array_split(found, len(found) // 65536 + 1)
-                out.append(sum(model.value[p].sum(axis=0, dtype=np.float64) for p in parts).tolist() if len(found) else None)
-            yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(out, pa.list_(pa.float64()))], [*names, "likely"])
+                logs, worse = model.value.judge(found) if len(found) else (None, None)
+                likely.append(logs)
+                misfit.append(worse)
+            yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(likely, pa.list_(pa.float64())), pa.array(misfit, pa.float64())], [*names, "likely", "misfit"])
 
     kinds = {f.name: f.dataType for f in rows.schema}
-    schema = ", ".join(f"{n} {kinds[n].simpleString()}" for n in names) + ", likely array<double>"
+    schema = ", ".join(f"{n} {kinds[n].simpleString()}" for n in names) + ", likely array<double>, misfit double"
     return rows.select(*names, F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
@@ -88,17 +149,22 @@ def identify(rows: DataFrame, texts: DataFrame, min_confidence: float = 0.5) ->
     """``id, language, confidence, accepted`` for every row of ``rows(id, text, host, suffix, declared)``.
 
     ``texts(text, lang)`` teaches the languages. A row is accepted when one
-    language holds at least ``min_confidence``. Texts without letters, null
-    ones too, have no language and are rejected. A null host, suffix or
+    language holds at least ``min_confidence`` and the text fits as labelled
+    texts of that language do. So texts in an unknown language and junk are
+    rejected; ``language`` then names the nearest one. Passages in several known
+    languages are no fault. A few words can be too short to tell. Texts without
+    letters, null ones too, have no language and are rejected. A null host, suffix or
     declaration says nothing. Without any labelled text no language is known:
     ``language`` is null and texts with letters are accepted. Repeated rows
     are judged alike; an empty table gives an empty result.
     """
-    langs, table = train(texts)
+    langs, trained = train(texts)
     if not langs:
         has_letters = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"), has_letters.alias("accepted"))
-    known = stored(text_evidence(rows, langs, table), "evidence")
+    model = rows.sparkSession.sparkContext.broadcast(trained)
+    usual = F.array(*[F.lit(x) for x in usual_misfits(texts, langs, model)])
+    known = stored(text_evidence(rows, model), "evidence")
     known = known.withColumn("own", softmax(F.col("likely")))
     every = range(len(langs))
     sums = [F.coalesce(F.sum(F.get("own", F.lit(i))), F.lit(0.0)) for i in every]
@@ -126,9 +192,10 @@ def identify(rows: DataFrame, texts: DataFrame, min_confidence: float = 0.5) ->
     joined = joined.withColumn("fused", fused).withColumn("share", softmax(F.col("fused")))
     confidence = F.array_max("share")
     names = F.array(*[F.lit(x) for x in langs])
+    best = (F.array_position("share", confidence) - 1).cast("int")
     return joined.select(
-        "id", F.get(names, (F.array_position("share", confidence) - 1).cast("int")).alias("language"), confidence.alias("confidence"),
-        F.coalesce(confidence >= min_confidence, F.lit(False)).alias("accepted"),
+        "id", F.get(names, best).alias("language"), confidence.alias("confidence"),
+        F.coalesce((confidence >= min_confidence) & (F.col("misfit") <= F.get(usual, best)), F.lit(False)).alias("accepted"),
     )
 
 
@@ -138,12 +205,21 @@ def of_documents(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("id"), "text", F.col("source").cast("string").alias("host"), none.alias("suffix"), none.alias("declared"))
 
 
+def unescaped(text: Column) -> Column:
+    """Letters and signs for character references; names such as ``amp`` would count as words."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else html.unescape(x) for x in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(run, "string")(text)
+
+
 def of_pages(pages: DataFrame, key: Column) -> DataFrame:
     """Web pages as rows to identify: visible text, host, last part of the host name, and declared language."""
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1)), F.lit(""))
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*+>", " ")
     declared = F.nullif(F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\blang=["']?([a-z]{2,3})""", 1)), F.lit(""))
-    return pages.select(key.alias("id"), text.alias("text"), host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"), declared.alias("declared"))
+    return pages.select(key.alias("id"), unescaped(text).alias("text"), host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"), declared.alias("declared"))
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Models trained on the tables, judged on rows they did not learn from."""
 
+import base64
+import random
 import zlib
 
 from pyspark.sql import functions as F
@@ -35,6 +37,31 @@ def test_language_of_unlabelled_documents(spark, medium):
     assert sum(r.accepted for r in unseen) / len(unseen) > 0.99
 
 
+def test_unknown_languages_and_junk_are_rejected(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").filter("length(text) > 400")
+    r = random.Random(5)
+    # Made-up junk: random bytes as base64.
+    junk = [(-i, base64.b64encode(r.randbytes(300)).decode(), None, "src0", 400) for i in range(1, 21)]
+    rows = docs.union(spark.createDataFrame(junk, docs.schema))
+    for unknown in ("de", "es"):
+        labels = docs.filter(F.col("lang") != unknown).select("text", "lang")
+        found = language.identify(language.of_documents(rows, F.col("doc_id")), labels).withColumnRenamed("id", "doc_id").join(rows, "doc_id").collect()
+        share = lambda kept: sum(x.accepted for x in kept) / len(kept)
+        assert share([x for x in found if x.lang == unknown]) < 0.05
+        assert share([x for x in found if x.lang not in (unknown, None)]) > 0.99
+        assert not any(x.accepted for x in found if x.doc_id < 0)
+    left = {x.doc_id for x in language.in_known_language(rows.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))).collect()}
+    assert min(left) >= 0 and len(left & {x.doc_id for x in docs.filter("lang = 'de'").collect()}) < 5
+
+
+def test_texts_in_two_known_languages_stay(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").filter("length(text) > 1000")
+    some = {x: docs.filter(F.col("lang") == x).orderBy("doc_id").limit(20).collect() for x in ("en", "fr")}
+    both = [(i, a.text[:1000] + " " + b.text[:1000], None, None, None) for i, (a, b) in enumerate(zip(*some.values()))]
+    rows = spark.createDataFrame(both, "id long, text string, host string, suffix string, declared string")
+    assert all(x.accepted for x in language.identify(rows, docs.select("text", "lang")).collect())
+
+
 def test_other_evidence_decides_short_texts(spark):
     # Made-up words: "la" occurs in both languages.
     texts = spark.createDataFrame([("la casa blanca y la otra", "es")] * 5 + [("la maison verte et la rue", "fr")] * 5, "text string, lang string")
@@ -46,10 +73,10 @@ def test_other_evidence_decides_short_texts(spark):
 
 
 def test_pages_and_missing_labels(spark):
-    page = [(1, "https://www.a.example.fr:80/x", '<!DOCTYPE html><HTML lang="FR-fr"><script>var a="<p>";</script><p>bonjour</p>'), (2, None, None)]
+    page = [(1, "https://www.a.example.fr:80/x", '<!DOCTYPE html><HTML lang="FR-fr"><script>var a="<p>";</script><p>bonjour &amp; &eacute;t&#233;</p>'), (2, None, None)]
     rows = language.of_pages(spark.createDataFrame(page, "page_id long, url string, html string"), F.col("page_id"))
     one, two = rows.orderBy("id").collect()
-    assert (one.host, one.suffix, one.declared, one.text.split()) == ("www.a.example.fr", "fr", "fr", ["bonjour"]) and not any(two[1:])
+    assert (one.host, one.suffix, one.declared, one.text.split()) == ("www.a.example.fr", "fr", "fr", ["bonjour", "&", "été"]) and not any(two[1:])
     docs = spark.createDataFrame([(1, "abc", None, "s"), (2, None, None, None), (None, "!", None, None)], "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in language.in_known_language(docs).collect()} == {1, None}
     assert language.in_known_language(docs.limit(0)).collect() == []
