@@ -3,8 +3,9 @@
 Spaced seeds find the candidates: a fixed mask reads some words of a short
 span and ignores the others, so a substituted word does not hide a passage
 unless every seed reads it. The three masks below are complete for their
-window: whatever two words of 13 change, one mask still fits somewhere. Seeds
-of documents are joined with those of the benchmark by hash, and around every
+window: whatever two words of 13 change, one mask still fits somewhere. Items
+too short for that window have masks of their own, complete for one changed
+word of 8. Seeds of documents are joined with those of the benchmark by hash, and around every
 hit the aligned words are compared.
 
 Documents stay where they are. The benchmark comes to them in blocks of
@@ -27,6 +28,9 @@ from sheetforge.session import stored
 WINDOW, SUBSTITUTIONS = 13, 2
 # Word positions that each seed reads.
 MASKS = [(0, 1, 2, 4, 5, 6, 7), (0, 1, 3, 6, 8, 9, 10), (0, 1, 3, 4, 5, 8, 9)]
+# The same for items shorter than the window.
+SHORT_WINDOW, SHORT_SUBSTITUTIONS = 8, 1
+SHORT_MASKS = [(1, 2, 4, 5, 7), (0, 2, 3, 5, 6), (0, 1, 3, 4, 6, 7)]
 BLANKED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,6 +40,15 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(BLANKED).split()
 
 
+def search_for(n_words: int) -> tuple[list[tuple[int, ...]], int]:
+    """Masks for an item of ``n_words``, and how many words of a passage may differ."""
+    if n_words >= WINDOW:
+        return MASKS, SUBSTITUTIONS
+    if n_words >= SHORT_WINDOW:
+        return SHORT_MASKS, SHORT_SUBSTITUTIONS
+    return [tuple(range(n_words))], 0
+
+
 def seeds(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of one mask; words numbered 0 match nothing."""
     n = len(ids) - mask[-1]
@@ -61,8 +74,7 @@ class Block:
             ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words(text)], dtype=np.int64)
             if len(ids) < min_words:
                 continue
-            # Items shorter than the window have one seed that reads every word.
-            for mask in MASKS if len(ids) >= WINDOW else [tuple(range(len(ids)))]:
+            for mask in search_for(len(ids))[0]:
                 for at, h in zip(*seeds(ids, mask)):
                     found[mask].append((h, len(self.items), at))
             self.items.append((item_id, ids))
@@ -86,7 +98,7 @@ class Block:
             a, b = max(shift, 0), min(shift + len(item), len(ids))
             equal = np.r_[0, np.cumsum(ids[a:b] == item[a - shift:b - shift])]
             size = min(WINDOW, len(item))
-            allowed = SUBSTITUTIONS if size == WINDOW else 0
+            allowed = search_for(len(item))[1]
             good = np.flatnonzero(equal[size:] - equal[:-size] >= size - allowed) if b - a >= size else []
             if len(good):
                 lo, hi = int(good[0]), int(good[-1]) + size
@@ -99,8 +111,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, bloc
     """``doc_id, item_id, first_word, n_words, n_equal``: documents that hold a passage of a benchmark item.
 
     A passage counts when 13 aligned words agree in at least 11. Items of 8 to
-    12 words must occur word for word; shorter ones are too common to tell and
-    are ignored (``min_words``). There is one row per document row and item,
+    12 words must occur whole, with one word changed at most; shorter ones are
+    too common to tell and are ignored (``min_words``). There is one row per document row and item,
     for the overlap with most equal words, the first of equals. Items with
     equal texts are reported under the smallest item_id; null texts match
     nothing, null ids are returned as they are. Repeated document rows are

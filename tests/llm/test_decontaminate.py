@@ -36,6 +36,22 @@ def test_finds_passages_and_leaves_the_rest(spark):
     assert left.columns == table.columns and {x.doc_id for x in left.collect()} == {d[0] for d in docs} - set(range(21))
 
 
+def test_finds_short_items_with_any_one_word_changed(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(7, 13)}
+    docs, want = [], set()
+    for n, item in items.items():
+        for first in range(n):
+            for second in (first, (first + 3) % n):
+                text = ["other" if at in (first, second) else w for at, w in enumerate(item)]
+                # Alone in the document, and between other words.
+                for around in ([], ["before", "after"]):
+                    if n >= 8 and first == second:
+                        want.add((len(docs), n, len(around), n, n - 1))
+                    docs.append((len(docs), " ".join(around + text + around)))
+    bench = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    assert {tuple(x) for x in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()} == want
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert contaminated(docs, bench).collect() == [] and contaminated(docs.limit(0), bench).collect() == []
