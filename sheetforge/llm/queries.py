@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetforge.llm import archives, decontaminate, language, mixing, personal_data, quality, repeats, simhash, topk
+from sheetforge.llm import archives, decontaminate, language, mixing, personal_data, phrases, quality, repeats, simhash, topk
 from sheetforge.session import checkpoint_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -73,3 +73,8 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return repeats.repeat_report(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases per language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
