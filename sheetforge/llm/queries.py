@@ -7,12 +7,13 @@ The folder holds Parquet tables: ``documents``, ``pages``, ``benchmark``,
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetforge.llm import archives, decontaminate, language, mixing, personal_data, phrases, quality, repeats, simhash, topk
+from sheetforge.llm import archives, byte_pairs, decontaminate, language, mixing, personal_data, phrases, quality, repeats, simhash, topk
 from sheetforge.session import checkpoint_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -78,3 +79,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases per language whose words belong together most."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they stand for, as digests.
+
+    ``ranks`` is the vocabulary file, by default the multilingual one in ``TOKENIZER_DIR``.
+    """
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        return byte_pairs.encoding_digests(table(spark, folder, "documents"), f.read())
