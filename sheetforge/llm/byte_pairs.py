@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = 1 << 62  # no pair here
 PLACES = 40  # bits for the place beside the rank
+LAST_PLACE = (1 << PLACES) - 1
 SLICE = 1 << 20  # characters split at a time
 REMEMBERED = 1 << 19  # matches whose ids a task keeps
 SENT = 1 << 20  # ids sent at a time, about
@@ -40,55 +41,50 @@ class BytePairs:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    @staticmethod
+    def put(tree: list[int], k: int, value: int) -> None:
+        """Changes a leaf and the least values above it, as far as they change; place 0 takes what leaves the root."""
+        while tree[k] != value:
+            tree[k] = value
+            other = tree[k ^ 1]
+            k >>= 1
+            if other < value:
+                value = other
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one match."""
         if data in self.ids:
             return [self.ids[data]]
-        n, ids = len(data), self.ids
+        n, rank = len(data), self.ids.get
         size = 1 << (n - 1).bit_length()
         end = list(range(1, n + 1))  # where the live part that starts here ends
-        start = list(range(-1, n))  # where the live part before the one that starts here starts
+        before = list(range(-1, n))  # where the live part before the one that starts here starts
         # Leaves hold rank and place, so that the least one is the leftmost of the lowest rank.
         tree = [NONE] * (2 * size)
         for i in range(n - 1):
-            if (rank := ids.get(data[i:i + 2])) is not None:
-                tree[size + i] = rank << PLACES | i
+            if (r := rank(data[i:i + 2])) is not None:
+                tree[size + i] = r << PLACES | i
         for k in range(size - 1, 0, -1):
             a, b = tree[2 * k], tree[2 * k + 1]
             tree[k] = a if a < b else b
-
-        def put(i: int, value: int) -> None:
-            k = size + i
-            tree[k] = value
-            while k > 1:
-                other = tree[k ^ 1]
-                if other < value:
-                    value = other
-                k >>= 1
-                if tree[k] == value:
-                    return
-                tree[k] = value
-
         while (least := tree[1]) < NONE:
-            i = least & ((1 << PLACES) - 1)
+            i = least & LAST_PLACE
             gone = end[i]
             stop = end[i] = end[gone]
-            put(gone, NONE)
+            r = rank(data[i:end[stop]]) if stop < n else None
             if stop < n:
-                start[stop] = i
-                rank = ids.get(data[i:end[stop]])
-                put(i, NONE if rank is None else rank << PLACES | i)
-            else:
-                put(i, NONE)
+                before[stop] = i
+            self.put(tree, size + gone, NONE)
+            self.put(tree, size + i, NONE if r is None else r << PLACES | i)
             if i:
-                before = start[i]
-                rank = ids.get(data[before:stop])
-                put(before, NONE if rank is None else rank << PLACES | before)
+                i = before[i]
+                r = rank(data[i:stop])
+                self.put(tree, size + i, NONE if r is None else r << PLACES | i)
         out, i = [], 0
         while i < n:
-            out.append(ids[data[i:end[i]]])
+            out.append(rank(data[i:end[i]]))
             i = end[i]
         return out
 
@@ -115,7 +111,7 @@ class BytePairs:
             if len(known) > REMEMBERED:
                 known.clear()
             for m in set(found).difference(known):
-                known[m] = self.merge(m.encode())
+                known[m] = tuple(self.merge(m.encode()))
             out.extend(chain.from_iterable(map(known.__getitem__, found)))
         return out
 
@@ -139,7 +135,7 @@ def _replaced(rows: DataFrame, column: str, kind: T.DataType, convert) -> DataFr
             *rest, values = b.columns
             done, first, held = [], 0, 0
             for i, v in enumerate(values, 1):
-                done.append(convert(v.as_py()))
+                done.append(convert(v.values.to_numpy().tolist() if isinstance(v, pa.ListScalar) else v.as_py()))
                 held += len(done[-1])
                 if held > SENT or i == len(values):
                     kept = [c.slice(first, i - first) for c in rest]
