@@ -28,11 +28,25 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 NONE = 1 << 62  # no pair here
 PLACES = 40  # bits for the place beside the rank
 LAST_PLACE = (1 << PLACES) - 1
+WIDTH = 16  # values below one node of the tree
 SLICE = 1 << 20  # characters split at a time
 REMEMBERED = 1 << 19  # matches whose ids a task keeps
 SENT = 1 << 20  # ids sent at a time, about
 
 
+class Known(dict):
+    """Ids of the matches met so far; others are computed when asked for."""
+
+    def __init__(self, merge):
+        self.merge = merge
+
+    def __missing__(self, match: str) -> tuple[int, ...]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[match] = out = tuple(self.merge(match.encode()))
+        return out
+
+
 class BytePairs:
     """Encoder and decoder of one vocabulary."""
 
@@ -41,47 +55,41 @@ class BytePairs:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    @staticmethod
-    def put(tree: list[int], k: int, value: int) -> None:
-        """Changes a leaf and the least values above it, as far as they change; place 0 takes what leaves the root."""
-        while tree[k] != value:
-            tree[k] = value
-            other = tree[k ^ 1]
-            k >>= 1
-            if other < value:
-                value = other
+        self.known = Known(self.merge)
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one match."""
         if data in self.ids:
             return [self.ids[data]]
         n, rank = len(data), self.ids.get
-        size = 1 << (n - 1).bit_length()
         end = list(range(1, n + 1))  # where the live part that starts here ends
         before = list(range(-1, n))  # where the live part before the one that starts here starts
         # Leaves hold rank and place, so that the least one is the leftmost of the lowest rank.
-        tree = [NONE] * (2 * size)
-        for i in range(n - 1):
-            if (r := rank(data[i:i + 2])) is not None:
-                tree[size + i] = r << PLACES | i
-        for k in range(size - 1, 0, -1):
-            a, b = tree[2 * k], tree[2 * k + 1]
-            tree[k] = a if a < b else b
-        while (least := tree[1]) < NONE:
+        leaves = [NONE if (r := rank(data[i:i + 2])) is None else r << PLACES | i for i in range(n - 1)] + [NONE]
+        tree = [leaves]
+        while len(tree) == 1 or len(tree[-1]) > 1:
+            tree.append([min(tree[-1][i:i + WIDTH]) for i in range(0, len(tree[-1]), WIDTH)])
+        steps, root = list(zip(tree, tree[1:])), tree[-1]
+        while (least := root[0]) < NONE:
             i = least & LAST_PLACE
             gone = end[i]
             stop = end[i] = end[gone]
-            r = rank(data[i:end[stop]]) if stop < n else None
+            leaves[i] = leaves[gone] = NONE
             if stop < n:
                 before[stop] = i
-            self.put(tree, size + gone, NONE)
-            self.put(tree, size + i, NONE if r is None else r << PLACES | i)
+                if (r := rank(data[i:end[stop]])) is not None:
+                    leaves[i] = r << PLACES | i
+            left = before[i] if i else 0
             if i:
-                i = before[i]
-                r = rank(data[i:stop])
-                self.put(tree, size + i, NONE if r is None else r << PLACES | i)
+                r = rank(data[left:stop])
+                leaves[left] = NONE if r is None else r << PLACES | left
+            for lower, upper in steps:
+                left, i, gone = left // WIDTH, i // WIDTH, gone // WIDTH
+                upper[i] = min(lower[i * WIDTH:i * WIDTH + WIDTH])
+                if left != i:
+                    upper[left] = min(lower[left * WIDTH:left * WIDTH + WIDTH])
+                if gone != i:
+                    upper[gone] = min(lower[gone * WIDTH:gone * WIDTH + WIDTH])
         out, i = [], 0
         while i < n:
             out.append(rank(data[i:end[i]]))
@@ -106,13 +114,8 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
-        known = self.known
         for found in self.matches(text):
-            if len(known) > REMEMBERED:
-                known.clear()
-            for m in set(found).difference(known):
-                known[m] = tuple(self.merge(m.encode()))
-            out.extend(chain.from_iterable(map(known.__getitem__, found)))
+            out.extend(chain.from_iterable(map(self.known.__getitem__, found)))
         return out
 
     def decode(self, ids: list[int]) -> bytes:
