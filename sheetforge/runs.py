@@ -31,6 +31,7 @@ from sheetforge.sources import deliveries as D
 from sheetforge.sources.grid import table_scan as grid_table_scan
 from sheetforge.session import materialize
 from sheetforge.sources.tables import Tables
+from sheetforge.sources.workbooks import decode_workbooks
 
 REGISTER_COLUMNS = [
     "file_id", "sheet_idx", "row_idx", "sheet", "cost_center", "station_name", "city",
@@ -119,6 +120,11 @@ class Inputs:
 # ---------------------------------------------------------------- extraction
 
 
+def workbook_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Sheet rows of every raw workbook; files that cannot be read are reported."""
+    return decode_workbooks(Tables(spark, base).deliveries_raw)
+
+
 def extract_stations(spark: SparkSession, base: str) -> DataFrame:
     """Station register of every country sheet of every invariants workbook."""
     return Inputs(spark, base).register.select(*REGISTER_COLUMNS)

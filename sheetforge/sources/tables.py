@@ -12,6 +12,7 @@ TABLES = (
     "country_names",
     "country_aliases",
     "load_routes",
+    "deliveries_raw",
 )
 
 

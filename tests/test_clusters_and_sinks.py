@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sheetforge import jobs, runs
@@ -84,6 +85,20 @@ def test_export_round_trip(spark, tmpdir_run):
     assert [(r.k, r.is_current, r.start_date) for r in got] == [("a", True, dt.datetime(2025, 1, 1))]
 
 
+def test_export_shows_the_old_rows_until_all_new_ones_are_there(spark, tmpdir_run):
+    url = f"jdbc:derby:{os.path.join(tmpdir_run, 'wh2')};create=true"
+    shown = lambda: sorted(r.v for r in read_export(spark, url, "t").collect())
+    old = spark.range(50).select(F.col("id").alias("v"))
+    export_table(spark, old, url, "t", "v1")
+    # The second half of the new rows fails to load.
+    new = spark.range(0, 200, 1, 4).select(F.when(F.col("id") < 100, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("v"))
+    with pytest.raises(Exception):
+        export_table(spark, new, url, "t", "v2")
+    assert shown() == list(range(50))
+    export_table(spark, spark.range(7).select(F.col("id").alias("v")), url, "t", "v2")
+    assert shown() == list(range(7))
+
+
 def test_write_stage_tables_subset_keeps_other_dates(spark, small, tmpdir_run):
     out = os.path.join(tmpdir_run, "stage")
     full = jobs.write_stage_tables(spark, small, out)
