@@ -29,6 +29,8 @@ PATTERNS = {
 CARD_WORDS = r"(?i)\b(card|credit|visa|amex|mastercard|carte|karte|kreditkarte|tarjeta)\b"
 PHONE_WORDS = r"(?i)\b(phone|call|tel|fax|mobile|téléphone|telefon|teléfono|handy|móvil)\b"
 THRESHOLD, CONTEXT_BONUS, CONTEXT_CHARS = 0.5, 0.4, 40
+REPLACED = ["email", "ip", "phone", "iban", "digits"]
+RUN = 64  # matches whose places are summed up at a time
 
 
 def digits(match: Column) -> Column:
@@ -63,55 +65,68 @@ KINDS: dict[str, tuple[str, Callable[[Column], Column], float, str | None]] = {
 }
 
 
-def _proposed(text: Column, pattern: str) -> Column:
-    """Every match with its place: ``array<start, end, match>`` in code points, end exclusive."""
+def _matches(text: Column, pattern: str) -> Column:
+    """``array<gap, match>`` of all matches, ``gap`` being the text since the last one; at the end what follows, with a null match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text between matches gives the place of each.
-    gaps = F.split(text, pattern, -1)
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("match"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)").alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                x["match"].alias("match"),
-            ))).alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    none = F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)")
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _ends(matches: Column) -> Column:
+    """Where each match ends, in code points.
+
+    Sums start anew in every run of matches and then get what all runs before
+    add up to, so that the time stays about linear in the matches of a text.
+    """
+    sizes = F.transform(matches, lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["match"]), F.lit(0)))
+    runs = lambda s: F.transform(F.sequence(F.lit(1), F.size(s), F.lit(RUN)), lambda first: F.slice(s, first, F.lit(RUN)))
+    sums = lambda before, run: F.transform(run, lambda _, i: before + _total(F.slice(run, F.lit(1), i + 1)))
+    joined = lambda parts, totals: F.flatten(F.transform(parts, lambda run, k: _with(_total(F.slice(totals, F.lit(1), k)), lambda before: sums(before, run))))
+    return _with(sizes, lambda s: _with(runs(s), lambda parts: _with(F.transform(parts, _total), lambda totals: joined(parts, totals))))
+
+
+def _context(matches: Column, i: Column) -> Column:
+    """The characters before match ``i``, not further back than the match before the last one."""
+    last, this = F.get(matches, i - 1), F.get(matches, i)
+    return F.right(F.concat(F.coalesce(last["gap"], F.lit("")), F.coalesce(last["match"], F.lit("")), this["gap"]), F.lit(CONTEXT_CHARS))
+
+
+def _score(kind: str, match: Column, context: Column) -> Column:
+    """Score of a match as ``kind``; null if its digits do not add up."""
+    _, valid, base, support = KINDS[kind]
+    bonus = F.when(F.regexp_like(context, F.lit(support)), CONTEXT_BONUS).otherwise(0.0) if support else F.lit(0.0)
+    return F.when(match.isNotNull() & valid(match), F.lit(base) + bonus)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_spans``: ``array<kind, start, end, score>`` by kind, then start.
+    """``doc`` (the whole row) and ``spans`` (``array<kind, start, end, score>`` by kind, then start) of every row.
 
     Kinds come in the order of ``KINDS``. Places count code points, end
     exclusive. Matches of one kind do not overlap; those of different kinds
     may. A null or empty text has no spans. Rows are handled one by one, so
-    repeated rows, null ids and other columns pass through unchanged, but for
-    columns named ``_spans`` or like a pattern (``_email``), which are lost.
-
-    The time for one text grows with the square of its matches, numbers of any
-    kind included: 20,000 numbers in a text take about half a minute.
+    repeated rows, null ids and other columns of any name stay as they are.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumns({f"_{p}": _proposed(text, regex) for p, regex in PATTERNS.items()})
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    found = docs.select(whole, *[_matches(F.coalesce("text", F.lit("")), regex).alias(p) for p, regex in PATTERNS.items()])
+    found = found.select("doc", *PATTERNS, *[_ends(F.col(p)).alias(f"{p}_ends") for p in PATTERNS])
 
     def confirmed(kind: str) -> Column:
-        pattern, valid, base, support = KINDS[kind]
-
-        def weighed(s: Column) -> Column:
-            start = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-            near = F.substr(text, start + 1, s["start"] - start)
-            bonus = F.when(F.regexp_like(near, F.lit(support)), CONTEXT_BONUS).otherwise(0.0) if support else F.lit(0.0)
-            return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), (F.lit(base) + bonus).alias("score"))
-
-        return F.filter(F.transform(F.filter(f"_{pattern}", lambda s: valid(s["match"])), weighed), lambda s: s["score"] >= THRESHOLD)
+        matches, ends = F.col(KINDS[kind][0]), F.col(f"{KINDS[kind][0]}_ends")
+        spans = F.transform(matches, lambda m, i: F.struct(
+            F.lit(kind).alias("kind"), (F.get(ends, i) - F.length(m["match"])).alias("start"), F.get(ends, i).alias("end"),
+            _score(kind, m["match"], _context(matches, i)).alias("score"),
+        ))
+        return F.filter(spans, lambda s: F.coalesce(s["score"] >= THRESHOLD, F.lit(False)))
 
-    return found.withColumn("_spans", F.concat(*map(confirmed, KINDS))).drop(*[f"_{p}" for p in PATTERNS])
+    return found.select("doc", F.concat(*map(confirmed, KINDS)).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -121,31 +136,30 @@ def span_text(spans: Column) -> Column:
 
 def personal_data_report(docs: DataFrame, base: tuple[str, ...] = ("email", "ip", "card", "phone")) -> DataFrame:
     """One row per document: counts of the ``base`` kinds, a digest of their spans, and all spans as text."""
-    found = find_personal_data(docs.select("doc_id", "text")).select("doc_id", "_spans")
-    count = lambda kind: F.size(F.filter("_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    of_base = F.filter("_spans", lambda s: s["kind"].isin(*base))
-    return found.select(
-        "doc_id", *map(count, base), F.sha2(span_text(of_base), 256).alias("base_sha256"), span_text(F.col("_spans")).alias("spans")
-    )
+    found = find_personal_data(docs.select("doc_id", "text")).select("doc.doc_id", "spans")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    of_base = F.filter("spans", lambda s: s["kind"].isin(*base))
+    return found.select("doc_id", *map(count, base), F.sha2(span_text(of_base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in angle brackets.
+    """``docs`` with personal data in ``text`` replaced by its kind in angle brackets.
 
-    Spans that overlap are replaced together, under the kind of the first one.
-    Null texts stay null.
+    Patterns are replaced one after the other, in the order of ``REPLACED``, so
+    of spans that overlap the first pattern's counts. Null texts stay null, and
+    other columns of any name stay as they are.
     """
-    found = find_personal_data(docs)
-    by_place = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    between = lambda a, b: F.substr(F.col("text"), a + 1, b - a)
-    replaced = F.aggregate(
-        by_place,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["text"])
-            .otherwise(F.concat(acc["text"], between(acc["at"], s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).alias("text"),
-        ),
-        lambda acc: F.concat(acc["text"], F.substr(F.col("text"), acc["at"] + 1)),
-    )
-    return found.withColumn("text", F.when(F.size("_spans") > 0, replaced).otherwise(F.col("text"))).select(docs.columns)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "text")
+    for pattern in REPLACED:
+        kinds = [k for k, v in KINDS.items() if v[0] == pattern]
+
+        def shown(m: Column, i: Column) -> Column:
+            out = F.coalesce(m["match"], F.lit(""))
+            for kind in reversed(kinds):
+                fits = _score(kind, m["match"], _context(F.col("matches"), i)) >= THRESHOLD
+                out = F.when(fits, F.lit(f"<{kind.upper()}>")).otherwise(out)
+            return F.concat(m["gap"], out)
+
+        rows = rows.select("doc", "text", _matches(F.col("text"), PATTERNS[pattern]).alias("matches"))
+        rows = rows.select("doc", F.when(F.size("matches") > 1, F.array_join(F.transform("matches", shown), "")).otherwise(F.col("text")).alias("text"))
+    return rows.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from sheetforge.llm.personal_data import personal_data_report, redact
 
@@ -65,5 +66,19 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     assert out[0]._spans_ == "x"
 
 
+def test_columns_of_any_name_and_very_many_numbers(spark):
+    # Made-up numbers, most of them no personal data.
+    text = " ".join(f"{i} x" for i in range(80_000)) + " card 4111 1111 1111 1111, a@b.cd"
+    names = ["_spans", "spans", "_email", "digits", "doc", "matches", "digits_ends"]
+    docs = spark.createDataFrame([(1, text, *names)], ["doc_id", "text", *names])
+    began = time.monotonic()
+    (out,) = redact(docs).collect()
+    assert out.text == text[: text.index("4111 1111")] + "<CARD>, <EMAIL>" and list(out)[2:] == names
+    (report,) = personal_data_report(docs).collect()
+    assert time.monotonic() - began < 60
+    at = text.index("4111 1111")
+    assert report.spans == f"email:{at + 21}:{at + 27},card:{at}:{at + 19}"
+
+
 def test_empty_table(spark):
     assert personal_data_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
