@@ -72,7 +72,7 @@ class Block:
         found = defaultdict(list)
         for item_id, text in items:
             ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words(text)], dtype=np.int64)
-            if len(ids) < min_words:
+            if len(ids) < max(min_words, 1):
                 continue
             for mask in search_for(len(ids))[0]:
                 for at, h in zip(*seeds(ids, mask)):
@@ -107,13 +107,14 @@ class Block:
             yield self.items[n][0], -start, length, same
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, block_chars: int = 16_000_000) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 1, block_chars: int = 16_000_000) -> DataFrame:
     """``doc_id, item_id, first_word, n_words, n_equal``: documents that hold a passage of a benchmark item.
 
     A passage counts when 13 aligned words agree in at least 11. Items of 8 to
-    12 words must occur whole, with one word changed at most; shorter ones are
-    too common to tell and are ignored (``min_words``). There is one row per document row and item,
-    for the overlap with most equal words, the first of equals. Items with
+    12 words must occur whole, with one word changed at most, and shorter ones
+    word for word. Very short items occur by chance too; ``min_words`` leaves
+    them out where that matters more than a leak. There is one row per document
+    row and item, for the overlap with most equal words, the first of equals. Items with
     equal texts are reported under the smallest item_id; null texts match
     nothing, null ids are returned as they are. Repeated document rows are
     reported each. Empty tables give an empty result, other columns are
@@ -151,6 +152,7 @@ def _finder(block):
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; rows without a doc_id stay."""
-    hits = stored(contaminated(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark passage; a row without a doc_id is judged by its text."""
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    hits = stored(contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select("doc_id").distinct(), "contaminated")
+    return docs.join(hits, key == hits["doc_id"], "left_anti").select(docs.columns)

@@ -223,7 +223,8 @@ def of_pages(pages: DataFrame, key: Column) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are in no known language; rows without a doc_id stay."""
-    found = identify(of_documents(docs, F.col("doc_id")), docs.select("text", "lang"))
-    rejected = found.filter("not accepted and id is not null").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that are in no known language; a row without a doc_id is known by its text and source."""
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"], docs["source"]))
+    found = identify(of_documents(docs, key), docs.select("text", "lang"))
+    rejected = found.filter("not accepted").select("id").distinct()
+    return docs.join(rejected, key == rejected["id"], "left_anti").select(docs.columns)

@@ -5,7 +5,9 @@ weight. A document may be repeated, but only up to a limit, so a source that
 would need more copies stops at that limit and the rest goes to the others.
 The rate of a source is its target over its size: each document is taken
 floor(rate) times, plus once more with a probability equal to the fraction,
-drawn from a hash of its id, so that reruns agree.
+drawn from a hash of its id, so that reruns agree. A few long documents could
+take a small source far from its target, so several draws are summed up for
+every source, and the one that comes nearest counts.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Window as W
 
 from sheetforge.session import stored
 
+DRAWS = 48  # draws to choose from
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,10 +64,31 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: float = 3)
     return t.select("source", "source_size", target.alias("target"))
 
 
-def copies(doc_id: str, rate: Column, seed: int = 0) -> Column:
-    """How often a document is taken: floor(rate), and once more by a draw hashed from its id."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) / F.lit(float(1 << 53))
-    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
+def drawn(doc_id: str, rate: Column, seed: Column) -> Column:
+    """Whether a draw hashed from the document's id falls below the fraction of the rate."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col(doc_id)), 11) / F.lit(float(1 << 53))
+    return draw < rate - F.floor(rate)
+
+
+def copies(doc_id: str, rate: Column, seed: Column) -> Column:
+    """How often a document is taken: floor(rate), and once more by its draw."""
+    return (F.floor(rate) + F.when(drawn(doc_id, rate, seed), 1).otherwise(0)).cast("long")
+
+
+def source_rates(sized: DataFrame, weights: list[float], max_repeats: float = 3, seed: int = 0) -> DataFrame:
+    """``_s, source_size, target, _rate, _seed``: one row per source ``_s`` of ``sized(doc_id, source, size)``."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sizes, cycled_weights(sizes, weights), max_repeats)
+    rate = F.least(F.lit(float(max_repeats)), F.try_divide("target", "source_size"))
+    rates = stored(targets.select(
+        F.col("source").alias("_s"), "source_size", "target", F.when(F.col("source_size") > 0, rate).otherwise(0.0).alias("_rate")
+    ), "rates")
+    rows = sized.join(rates, F.col("source").eqNullSafe(F.col("_s")))
+    once_more = lambda k: F.sum(F.when(drawn("doc_id", F.col("_rate"), F.lit(seed + k)), F.col("size")).otherwise(0))
+    sums = rows.groupBy("source").agg(F.array(*map(once_more, range(DRAWS))).alias("sums"))
+    wanted = F.col("target") - F.floor("_rate") * F.col("source_size")
+    nearest = F.array_min(F.transform("sums", lambda s, k: F.struct(F.abs(s - wanted).alias("off"), k.alias("k"))))["k"]
+    return rates.join(sums, F.col("source").eqNullSafe(F.col("_s"))).select(rates.columns + [(nearest + seed).alias("_seed")])
 
 
 def mix_plan(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed: int = 0) -> DataFrame:
@@ -77,14 +101,10 @@ def mix_plan(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed
     empty result.
     """
     sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, cycled_weights(sizes, weights), max_repeats)
-    targets = targets.withColumnRenamed("source", "_s")
-    rate = F.least(F.lit(float(max_repeats)), F.try_divide("target", "source_size"))
-    rate = F.when(F.col("source_size") > 0, rate).otherwise(0.0)
+    rates = source_rates(sized, weights, max_repeats, seed)
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("_s")))
-        .withColumn("copies", copies("doc_id", rate, seed))
+        sized.join(rates, F.col("source").eqNullSafe(F.col("_s")))
+        .withColumn("copies", copies("doc_id", F.col("_rate"), F.col("_seed")))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
@@ -94,14 +114,9 @@ def mix(docs: DataFrame, weights: list[float], max_repeats: float = 3, seed: int
 
     A column of ``docs`` that is itself named ``copy`` gives way to the new one.
     """
-    plan = mix_plan(docs, weights, max_repeats, seed)
-    rates = plan.select("source", "source_size", "target").distinct()
-    rates = rates.select(
-        F.col("source").alias("_s"),
-        F.when(F.col("source_size") > 0, F.least(F.lit(float(max_repeats)), F.try_divide("target", "source_size")))
-        .otherwise(0.0).alias("_rate"),
-    )
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    rates = source_rates(sized, weights, max_repeats, seed)
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    taken = rows.join(rates, F.col("source").eqNullSafe(F.col("_s"))).withColumn("_n", copies("doc_id", F.col("_rate"), seed))
+    taken = rows.join(rates, F.col("source").eqNullSafe(F.col("_s"))).withColumn("_n", copies("doc_id", F.col("_rate"), F.col("_seed")))
     numbered = taken.filter("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     return numbered.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"], "copy")

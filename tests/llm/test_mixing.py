@@ -22,8 +22,9 @@ def plain_targets(sizes, weights, most=3):
             return target
 
 
-def test_targets_and_copies(spark, medium):
-    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "source")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_targets_and_copies(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text", "source")
     extra = [(90_001, None, "tiny"), (90_002, "a b\x0bc", "tiny"), (90_003, "one two", None), (None, "three", None), (90_004, "", "void")]
     docs = docs.union(spark.createDataFrame(extra, docs.schema))
     rows = docs.collect()
@@ -42,7 +43,8 @@ def test_targets_and_copies(spark, medium):
         rate = r.target / r.source_size if r.source_size else 0
         assert r.copies in (int(rate + 1e-9), int(rate + 1e-9) + 1) and r.taken == r.size * r.copies <= 3 * r.size
         taken[r.source] = taken.get(r.source, 0) + r.taken
-    assert sum(taken.values()) == pytest.approx(sum(want.values()), rel=0.1)
+    for source, n in taken.items():
+        assert n == pytest.approx(want[source], rel=0.05, abs=3), source
     again = {(r.doc_id, r.taken) for r in mix_plan(docs.repartition(7), [5, 2, 1]).collect()}
     assert again == {(r.doc_id, r.taken) for r in plan}
     copies = {r.doc_id: r["count"] for r in mix(docs, [5, 2, 1]).groupBy("doc_id").count().collect()}

@@ -78,5 +78,5 @@ def test_pages_and_missing_labels(spark):
     one, two = rows.orderBy("id").collect()
     assert (one.host, one.suffix, one.declared, one.text.split()) == ("www.a.example.fr", "fr", "fr", ["bonjour", "&", "été"]) and not any(two[1:])
     docs = spark.createDataFrame([(1, "abc", None, "s"), (2, None, None, None), (None, "!", None, None)], "doc_id long, text string, lang string, source string")
-    assert {r.doc_id for r in language.in_known_language(docs).collect()} == {1, None}
+    assert {r.doc_id for r in language.in_known_language(docs).collect()} == {1}
     assert language.in_known_language(docs.limit(0)).collect() == []
