@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sheetforge.session import stored
 
-BLOCK = 12 << 20  # bytes of text in one block, about
+BLOCK = 4 << 20  # bytes of text in one block, about
 LONGEST = 5
 SIDE, DENSE = 1 << 10, 1 << 17  # numbers along a tile; pairs from which a tile gets a counter per cell
 BREAK = b"\xff"  # between pieces; no UTF-8 text has this byte
@@ -133,23 +133,24 @@ def count_pairs(left: np.ndarray, right: np.ndarray, fresh: np.ndarray) -> tuple
 def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces the entries of each block by pairs of frequent neighbours."""
     for b in batches:
-        for row in b.to_pylist():
-            slots = np.frombuffer(row["slots"], np.int32)
+        for i in range(b.num_rows):
+            lang, known, data, at, numbers = (c[i] for c in b.columns)
+            slots = np.frombuffer(data.as_buffer(), np.int32)
             names = np.full(int(slots.max(initial=-1)) + 2, -1, np.int64)  # the last one is for breaks
-            for n in row["names"]:
-                names[n["slot"]] = n["id"]
+            names[at.values.to_numpy()] = numbers.values.to_numpy()
+            known = known.as_py()
             ids = names[slots]
             both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-            fresh = np.arange(1, len(ids)) >= row["known"]
+            fresh = np.arange(1, len(ids)) >= known
             at = np.flatnonzero(both)
             left, right, counts, place = count_pairs(ids[:-1][at], ids[1:][at], fresh[at])
             pairs = np.full(len(both), -1, np.int32)
             pairs[at] = place
             # A single break stands for all entries between two runs.
             keep = both | np.r_[False, both[:-1]]
-            known = int(keep[:max(row["known"] - 1, 0)].sum())
+            known = int(keep[:max(known - 1, 0)].sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["lang"]]), pa.array([known]), pa.array([pairs[keep].tobytes()]),
+                [pa.array([lang.as_py()]), pa.array([known]), pa.array([pairs[keep].tobytes()]),
                  *[pa.array([x], pa.list_(pa.int64())) for x in (left, right, counts)]],
                 ["lang", "known", "slots", "left", "right", "counts"],
             )
@@ -190,7 +191,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, block: int = BLOCK) -> tupl
     key, levels = ["lang", "items"], []
     for size in range(2, LONGEST + 1):
         names = cells.join(level.select(*key, "id"), key).groupBy("block").agg(F.collect_list(F.struct("slot", "id")).alias("names"))
-        entries = blocks.join(names, "block").select("lang", "known", "slots", "names")
+        entries = blocks.join(names, "block").select("lang", "known", "slots", "names.slot", "names.id")
         blocks = entries.mapInArrow(_pair_blocks, "lang string, known long, slots binary, left array<long>, right array<long>, counts array<long>")
         blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "pair-blocks")
         cells = blocks.select("block", "lang", F.posexplode(F.arrays_zip("left", "right", "counts"))).select("block", "lang", F.col("pos").alias("slot"), "col.*")
