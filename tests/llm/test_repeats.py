@@ -75,6 +75,20 @@ def test_crowded_anchor_is_narrowed(monkeypatch):
         assert a.tolist() == b.tolist()
 
 
+def test_passages_of_fifty_to_eighty_words(spark):
+    # Passages on both sides of the length, the last one in every document.
+    r = random.Random(9)
+    words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(r.randint(3, 9))) for _ in range(n))
+    passages = [words(n) for n in range(50, 81, 5)]
+    texts = [f"{words(30)} {passages[i % 6]} {words(20)} {passages[6]} {words(10)}" for i in range(120)] + [words(200) for _ in range(20)]
+    assert min(map(len, passages)) < 400 < len(passages[3])
+    want = brute([t.encode() for t in texts], 400)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for x in repeats.without_repeats(docs).collect():
+        assert (x.n_removed, x.n_spans, bytes(x.kept)) == want[x.doc_id]
+        assert (x.n_removed > 0) == (x.doc_id < 120)
+
+
 def test_empty_table(spark):
     assert repeats.repeat_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
