@@ -18,7 +18,7 @@ numbers of what occurs in it. Nothing is held that grows with the corpus.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from sheetforge.operators.joins import sized_broadcast
 from sheetforge.session import stored
 
 BLOCK = 4 << 20  # bytes of text in one block, about
@@ -69,7 +70,7 @@ def _word_blocks(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = defaultdict(list)
-        held = 0
+        sizes: Counter[str] = Counter()
 
         def block(lang: str, data: list[bytes], before: list[bytes]) -> tuple[pa.RecordBatch, list[bytes]]:
             words = before + (b" " + BREAK + b" ").join(data).replace(BREAK, b" " + BREAK + b" ").split()
@@ -90,11 +91,11 @@ def _word_blocks(size: int):
                         yield out
                     continue
                 waiting[lang].append(data)
-                held += len(data) + 1
-                if held > size:
-                    for k in list(waiting):
-                        yield block(k, waiting.pop(k), [])[0]
-                    held = 0
+                sizes[lang] += len(data) + 1
+                if sum(sizes.values()) > 2 * size:
+                    most = max(sizes, key=sizes.get)
+                    del sizes[most]
+                    yield block(most, waiting.pop(most), [])[0]
         for k, data in waiting.items():
             yield block(k, data, [])[0]
 
@@ -190,7 +191,8 @@ def phrase_counts(docs: DataFrame, least: int = 100, block: int = BLOCK) -> tupl
     found = level.select("id", "lang", F.lit(1).alias("words"), F.col("items").alias("phrase"), F.col("items").alias("last"), "a", *[F.array().cast("array<long>").alias(c) for c in "lr"])
     key, levels = ["lang", "items"], []
     for size in range(2, LONGEST + 1):
-        names = cells.join(level.select(*key, "id"), key).groupBy("block").agg(F.collect_list(F.struct("slot", "id")).alias("names"))
+        # Without the broadcast, all cells would be shuffled to find the few that are frequent.
+        names = cells.join(sized_broadcast(level.select(*key, "id")), key).groupBy("block").agg(F.collect_list(F.struct("slot", "id")).alias("names"))
         entries = blocks.join(names, "block").select("lang", "known", "slots", "names.slot", "names.id")
         blocks = entries.mapInArrow(_pair_blocks, "lang string, known long, slots binary, left array<long>, right array<long>, counts array<long>")
         blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "pair-blocks")
