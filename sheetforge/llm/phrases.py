@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sheetforge.operators.joins import sized_broadcast
 from sheetforge.session import stored
 
-BLOCK = 4 << 20  # bytes of text in one block, about
+BLOCK = 2 << 20  # bytes of text in one block, about
 LONGEST = 5
 SIDE, DENSE = 1 << 10, 1 << 17  # numbers along a tile; pairs from which a tile gets a counter per cell
 BREAK = b"\xff"  # between pieces; no UTF-8 text has this byte
