@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 
 from sheetforge import runs
-from sheetforge.functions.similarity import lcs_length, ratio
+from sheetforge.functions import similarity
+from sheetforge.functions.similarity import best_matches, lcs_length, ratio
+from sheetforge.operators import matching
 from sheetforge.operators.near_duplicates import similar_pairs
 
 
@@ -68,6 +71,51 @@ def test_match_by_name_is_the_best_candidate(spark, small):
             assert pd.isna(r.master_row_idx)
 
 
+def _invented_names(rng, n):
+    # Made-up station names with few common words, typos and some very long ones.
+    words = ["station", "relais", "de", "nord", "ii"]
+    syllables = ["ba", "ko", "ndi", "lu", "me", "za", "tou", "ri"]
+    out = set()
+    while len(out) < n:
+        own = ["".join(rng.choices(syllables, k=3)) for _ in range(rng.choice([1, 1, 1, 2, 20]))]
+        out.add(" ".join(sorted([*own, *rng.sample(words, rng.randint(0, 2))])))
+    return sorted(out)
+
+
+def test_best_matches_compare_few_pairs_and_find_the_best(monkeypatch):
+    rng = random.Random(5)
+    names = _invented_names(rng, 4000)
+    queries = [n[:4] + n[5:] for n in rng.sample(names, 60)] + ["xx", "é ba", "relais"]
+    rows = list(range(len(names), 0, -1))
+    compared, scores = [], similarity._scores
+    monkeypatch.setattr(similarity, "_scores", lambda q, n, k: compared.append(len(n)) or scores(q, n, k))
+    got, found = best_matches(np.array(queries, dtype=object), np.array(names, dtype=object), np.array(rows), 50.0)
+    for q, score, row in zip(queries, got, found):
+        best, at = max((ratio(q, n), -r) for n, r in zip(names, rows))
+        assert (score, row) == ((best, -at) if best >= 50 else (-1, 0)), q
+    assert sum(compared) < 0.1 * len(names) * len(queries)
+
+
+def test_best_name_match_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(matching, "CANDIDATE_BLOCK", 40)
+    rng = random.Random(6)
+    names = _invented_names(rng, 150)
+    master = [(i, n, rng.choice(["CM", "SN", None])) for i, n in enumerate(names)]
+    queries = [(n[:3] + n[4:], c) for _, n, c in rng.sample(master, 30)]
+    m = spark.createDataFrame(master, "row_idx long, station_name string, country_code string")
+    q = spark.createDataFrame(queries, "_ts string, country_code string")
+    for within in ([], ["country_code"]):
+        got = {tuple(r[k] for k in [*within, "_ts"]): (r.score, r.master_row_idx) for r in
+               matching.best_name_match(q, m, within=within).collect() if not within or r.country_code}
+        want = {}
+        for text, c in queries:
+            fits = [(ratio(text, _ts(n)), -i) for i, n, k in master if not within or (k and k == c)]
+            if fits and max(fits)[0] >= 50:
+                want[(c, text) if within else (text,)] = (max(fits)[0], -max(fits)[1])
+        assert got == want
+
+
 def test_match_by_code_first_row_with_country(spark, small):
     i = runs.Inputs(spark, small)
     got = runs.match_by_code(spark, small).toPandas()
