@@ -7,7 +7,7 @@ import pandas as pd
 
 from sheetforge import runs
 from sheetforge.functions import similarity
-from sheetforge.functions.similarity import best_matches, lcs_length, ratio
+from sheetforge.functions.similarity import best_matches, lcs_length, near_matches, ratio
 from sheetforge.operators import matching
 from sheetforge.operators.near_duplicates import similar_pairs
 
@@ -180,3 +180,19 @@ def test_fuzzy_duplicate_master_names_brute_force(spark, small):
                 if diff and ratio(a["ts"], b["ts"]) >= 90:
                     want.add((a["row_idx"], b["row_idx"]))
     assert got == want
+
+
+def test_names_two_characters_away_are_looked_up():
+    rng = random.Random(3)
+    names = ["".join(rng.choice("abcde ") for _ in range(rng.randint(5, 14))) for _ in range(400)]
+    queries = []
+    for name in names[:150]:
+        i = rng.randrange(len(name) - 1)
+        queries.append(rng.choice([name[:i] + name[i + 1:], name[:i] + "x" + name[i:], name[:i] + name[i + 1] + name[i] + name[i + 2:], name[:i] + "xyz"]))
+    scores, rows = near_matches(np.array(queries, dtype=object), np.array(names, dtype=object), np.arange(400), 50.0)
+    assert (scores >= 0).sum() > 50
+    for query, score, row in zip(queries, scores, rows):
+        every = [ratio(query, name) for name in names]
+        best = every.index(max(every))
+        near = len(query) >= 7 and (len(query) + len(names[best])) * (1 - every[best] / 100) < 2.5
+        assert (score, row) == ((every[best], best) if near else (-1, 0))
