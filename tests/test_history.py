@@ -130,3 +130,14 @@ def test_reapplying_latest_delivery_changes_nothing(spark, small):
     assert twice.count() == once.count()
     cur = twice.filter("is_current").groupBy("station_key").count().filter("count > 1").count()
     assert cur == 0
+
+
+def test_versions_are_compared_once_for_history_and_counts(spark):
+    batch = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "a", 1, "x"), (2, dt.datetime(2024, 2, 1), "a", 1, "y")],
+        "file_id long, t timestamp_ntz, k string, line long, status string",
+    )
+    history, counts = H.apply_deliveries(H.init_history(batch, ["status"], key="k"), batch, ["status"], key="k")
+    for df in (history, counts):
+        assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 0), (2, 1, 1)]
