@@ -154,3 +154,18 @@ def test_enrich(spark, extraction):
     assert out[("CM001", "EP01")] == ("Compliant", None)
     stats = EN.enrichment_stats(EN.enrich_study(study, answers, d), answers, d).first()
     assert (stats.answers, stats.ep11_rows, stats.scored, stats.scored_d02, stats.scored_ep11) == (3, 2, 1, 1, 0)
+
+
+def test_sheet_rows_are_not_shuffled_to_their_layout(spark):
+    from sheetforge.operators.layout import data_rows
+
+    grid = spark.createDataFrame([(1, 0, i, ["a"]) for i in range(3)], "file_id long, sheet_idx int, row_idx long, cells array<string>")
+    layout = spark.createDataFrame([(1, 0, 0)], "file_id long, sheet_idx int, header_idx long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = data_rows(grid, layout, [])
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -81,3 +81,13 @@ def test_sanitize_and_unique(spark):
     df = spark.createDataFrame([(["Sub-Zone", "D.02", "Coût (%)", "2025 Score", None, "a", "a", "a_1"],)], "h array<string>")
     names = df.select(_unique_names(F.transform("h", sanitize_name)).alias("o")).first().o
     assert names == ["sub_zone", "d_02", "cout", "c_2025_score", "col", "a", "a_1", "a_1_1"]
+
+
+def test_accents_and_blanks_around_any_text(spark):
+    from sheetforge.functions.text import clean_cell, strip_accents
+
+    texts = ["plain", "\u00e9t\u00e9 \ufb01n\u2026", "e\u0301", "\u00a0 a\tb\n c \u2003", " \t\u00a0", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(strip_accents(F.col("t")), clean_cell(F.col("t"))).collect()
+    assert [r[0] for r in got][:3] == ["plain", "ete fin...", "e"]
+    assert [r[1] for r in got][3:] == ["a\tb\n c", None, None, None]
