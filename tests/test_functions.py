@@ -91,3 +91,30 @@ def test_accents_and_blanks_around_any_text(spark):
     got = df.select(strip_accents(F.col("t")), clean_cell(F.col("t"))).collect()
     assert [r[0] for r in got][:3] == ["plain", "ete fin...", "e"]
     assert [r[1] for r in got][3:] == ["a\tb\n c", None, None, None]
+
+
+def test_every_white_space_character_is_trimmed(spark):
+    from sheetforge.functions.text import unicode_trim
+
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace() and c not in range(0x1C, 0x20)]
+    texts = [b + "a" + b + "b" + b for b in blanks] + ["\u200ba\u200b", "\x1ca"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(unicode_trim(F.col("t"))).collect()]
+    assert got == ["a" + b + "b" for b in blanks] + ["\u200ba\u200b", "\x1ca"]
+
+
+def test_country_spellings_read_and_fold_the_names_once(spark):
+    from sheetforge.operators.lookups import country_spellings
+
+    names = spark.createDataFrame(
+        [("C\u00f4te d'Ivoire", None, "Ivory Coast", "CI", "CIV"), ("Mali", "Republic of Mali", " ", "ML", "MLI")],
+        "name string, official_name string, common_name string, alpha_2 string, alpha_3 string",
+    )
+    aliases = spark.createDataFrame([("RCI", "CI", 2), ("mali", "XX", 1)], "alias string, code string, priority int")
+    got = country_spellings(names, aliases)
+    assert {tuple(r) for r in got.collect()} == {
+        ("cote d'ivoire", "CI"), ("ivory coast", "CI"), ("ci", "CI"), ("civ", "CI"), ("rci", "CI"),
+        ("mali", "ML"), ("republic of mali", "ML"), ("ml", "ML"), ("mli", "ML"),
+    }
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 2  # one read of each table
