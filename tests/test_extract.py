@@ -1,11 +1,14 @@
 """Extraction from hand-built workbooks (rows invented for the test)."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
+from sheetforge import runs
 from sheetforge.plans import enrich as EN
 from sheetforge.plans import extract as X
+from sheetforge.plans.reports import in_newest
 
 GRID = "file_id long, sheet_idx int, sheet string, row_idx long, cells array<string>, error string"
 DELIV = "file_id long, path string, file_name string, modified_at timestamp_ntz, length long"
@@ -169,3 +172,39 @@ def test_sheet_rows_are_not_shuffled_to_their_layout(spark):
         assert rows.count() == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.fixture(scope="module")
+def two_months(spark, extraction):
+    """A delivery folder with an older and a newer workbook of each kind, of equal content."""
+    station = [["Cost Center", "Name", "City", "Segmentation", "Management method", "EP01 | Tank", "Year", "Cost"],
+               ["CM001", "Étoile Nord", "Douala", "Urban", "CO", "Compliant", "2024", "0"]]
+    rows = [(f, 0, "Cameroun", i, r, N) for f in (1, 2) for i, r in enumerate(station)]
+    rows += [(f, *r[1:]) for f in (5, 6) for r in extraction]
+    names = {1: "Invariants_10.xlsx", 2: "Invariants_11.xlsx", 5: "Extraction_10.xlsx", 6: "Extraction_11.xlsx"}
+    files = [(f, f"/x/{n}", n, dt.datetime(2025, 10 + (f in (2, 6)), 1), 1) for f, n in names.items()]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    country = "alpha_2 string, alpha_3 string, name string, official_name string, common_name string"
+    for name, data, schema in [
+        ("deliveries", files, DELIV), ("sheet_rows", rows, GRID),
+        ("country_names", [("CM", "CMR", "Cameroun", N, N)], country),
+        ("country_aliases", [("cameroun", "CM", 1)], "alias string, code string, priority int"),
+    ]:
+        spark.createDataFrame(data, schema).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def _files(df):
+    return {r.file_id for r in df.select("file_id").distinct().collect()}
+
+
+def test_newest_sheets_are_picked_without_moving_sheet_rows(spark, two_months):
+    t = runs.Inputs(spark, two_months).t
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = in_newest(t.sheet_rows, t.deliveries, t.sheet_rows)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert _files(rows) == {2} and rows.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
