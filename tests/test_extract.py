@@ -198,6 +198,14 @@ def _files(df):
     return {r.file_id for r in df.select("file_id").distinct().collect()}
 
 
+def test_only_the_newest_master_list_is_extracted(spark, two_months, monkeypatch):
+    read, extract = [], X.extract_master
+    monkeypatch.setattr(X, "extract_master", lambda d, rows, lk: read.append(_files(rows)) or extract(d, rows, lk))
+    master = runs.Inputs(spark, two_months).master
+    assert _files(master) == {6} and master.count() == 4
+    assert read == [{6}]
+
+
 def test_newest_sheets_are_picked_without_moving_sheet_rows(spark, two_months):
     t = runs.Inputs(spark, two_months).t
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
