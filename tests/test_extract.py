@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from sheetforge import runs
+from sheetforge import jobs, runs
+from sheetforge.operators import matching as M
 from sheetforge.plans import enrich as EN
 from sheetforge.plans import extract as X
 from sheetforge.plans.reports import in_newest
@@ -206,6 +207,15 @@ def test_only_the_newest_master_list_is_extracted(spark, two_months, monkeypatch
     assert read == [{6}]
 
 
+def test_monthly_load_matches_only_the_newest_workbooks(spark, two_months, monkeypatch):
+    matched, match = [], M.match_register
+    monkeypatch.setattr(M, "match_register", lambda register, master: matched.append(_files(register)) or match(register, master))
+    batches = jobs._route_batches(runs.Inputs(spark, two_months))
+    assert matched == [{2}]
+    assert [(r.file_id, r.cost_center) for r in batches["stations"].collect()] == [(2, "CM-001")]
+    assert [(r.file_id, r.invariant) for r in batches["study"].collect()] == [(2, "EP01")]
+
+
 def test_newest_sheets_are_picked_without_moving_sheet_rows(spark, two_months):
     t = runs.Inputs(spark, two_months).t
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
